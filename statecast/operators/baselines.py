@@ -34,18 +34,22 @@ def persistence(rows: DataFrame) -> DataFrame:
     )
 
 
-def random_states(rows: DataFrame, state_rows: list[int], seed: int = 42) -> DataFrame:
-    """One state per row drawn with probabilities proportional to ``state_rows`` (row
-    counts per code). The draw is an integer hash of (customer, period, seed) reduced
-    modulo the total, compared against the cumulative counts, so a state with no rows
-    is never drawn."""
+def random_code(state_rows: list[int], seed: int = 42) -> Column:
+    """A state code drawn with probabilities proportional to ``state_rows`` (row counts
+    per code). The draw is an integer hash of (customer, period, seed) reduced modulo
+    the total and compared against the cumulative counts, so it depends only on the
+    row key and the seed, and a state with no rows is never drawn."""
     total = sum(state_rows)
     if total <= 0:
         raise ValueError("no rows to draw state shares from")
     u = F.pmod(F.xxhash64(F.lit(seed).cast("long"), F.col("entity_id"), F.col("period_start")), F.lit(total))
     c0, c1 = state_rows[0], state_rows[0] + state_rows[1]
-    code = F.when(u < c0, F.lit(0)).when(u < c1, F.lit(1)).otherwise(F.lit(2))
-    return rows.withColumn("drawn_code", code).select(
+    return F.when(u < c0, F.lit(0)).when(u < c1, F.lit(1)).otherwise(F.lit(2))
+
+
+def random_states(rows: DataFrame, state_rows: list[int], seed: int = 42) -> DataFrame:
+    """One-hot forecast at a state drawn from the state shares (see :func:`random_code`)."""
+    return rows.withColumn("drawn_code", random_code(state_rows, seed)).select(
         "entity_id", "period_start", "drawn_code", *_one_hot_cols(F.col("drawn_code"))
     )
 
@@ -76,21 +80,25 @@ def entity_running_mode(train: DataFrame) -> DataFrame:
     )
 
 
-def global_running_mode(train: DataFrame, buckets: int = 64) -> DataFrame:
+def global_running_mode(train: DataFrame, buckets: int | None = None, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Most frequent next state among all train rows up to and including this one, in
     (customer, period) order.
 
     A single ordered window would put every row in one task. Instead customers are cut
     into ``buckets`` contiguous id ranges (boundaries from an approximate quantile of
-    the ids). Per-bucket state counts (``buckets`` x K numbers) are prefix-summed on the
+    the ids; by default enough ranges for about ``rows_per_bucket`` rows each, and at
+    least one per core). Per-bucket state counts (``buckets`` x K numbers) are prefix-summed on the
     driver and added as literals to running counts computed within each bucket. The
     first occurrence of each state in the global order is one global aggregate (K
     keys). The result is exact and does not depend on the bucket cut.
     """
     key = F.struct(F.col("entity_id"), F.col("period_start"))
     firsts_row = train.agg(
-        *[F.min(F.when(F.col("next_state_code") == k, key)).alias(f"f{k}") for k in range(K)]
+        F.count(F.lit(1)).alias("n"),
+        *[F.min(F.when(F.col("next_state_code") == k, key)).alias(f"f{k}") for k in range(K)],
     ).first()
+    if buckets is None:
+        buckets = max(train.sparkSession.sparkContext.defaultParallelism, -(-firsts_row["n"] // rows_per_bucket))
     present = sorted((firsts_row[f"f{k}"], k) for k in range(K) if firsts_row[f"f{k}"] is not None)
     first_rank = {k: r for r, (_, k) in enumerate(present)}
 

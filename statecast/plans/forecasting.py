@@ -191,3 +191,36 @@ class ForecastRun:
         return paired.filter(F.col("has_partner")).select(
             "entity_id", "period_start", "is_train", *FULL_FEATURES, "target"
         )
+
+    # --- one scored table for the horizon reports ----------------------------------
+
+    def horizon_table(self, h: int | None = None, features=FULL_FEATURES, boosted_model: bool = True, regressors: bool = True, random_seed: int | None = 42) -> DataFrame:
+        """Test rows with their partner h periods later (``has_partner``, actual_code,
+        actual_value) and every forecast as extra columns: Markov probabilities
+        ``markov_p{k}`` / ``markov_code``, boosted ``boosted_p{k}`` / ``boosted_code``,
+        per-state values ``v_*`` and a random draw ``random_code``.
+
+        All forecasts are projections of the same rows, so the only exchange is the
+        per-customer window that finds the partner.
+        """
+        from statecast.operators import baselines
+        from statecast.functions import states as S
+
+        h = self.settings.horizon if h is None else h
+        paired = horizon_ops.with_partner(
+            self.feature_table(), self.settings.freq, h, {"actual_code": "state_code", "actual_value": "value"}, self.anchor()
+        ).filter(~F.col("is_train"))
+        mp = markov.row_of(markov.matrix_power(self.matrix(), h), F.col("state_code"))
+        out = paired.withColumn("_mp", mp).select(
+            "*", *[F.col("_mp")[k].alias(f"markov_p{k}") for k in range(3)], S.argmax_array(F.col("_mp")).alias("markov_code")
+        ).drop("_mp")
+        if boosted_model:
+            out = self.transition_model(features).horizon(out, h)
+            out = out.withColumnsRenamed(
+                {"p_active": "boosted_p0", "p_dormant": "boosted_p1", "p_inactive": "boosted_p2", "predicted_code": "boosted_code"}
+            )
+        if regressors:
+            out = self.value_regressors(features).predict(out)
+        if random_seed is not None:
+            out = out.withColumn("random_code", baselines.random_code(self.state_rows(), random_seed))
+        return out.withColumn("horizon", F.lit(h))

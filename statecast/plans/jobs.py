@@ -370,3 +370,179 @@ def horizon_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 FEATURE_COLUMNS = FEATURE_TABLE_COLUMNS
+
+
+# --- boosted models ------------------------------------------------------------------
+
+
+def _prob_renames(prefix: str) -> dict:
+    return {f"{prefix}{k}": f"p_{s}" for k, s in enumerate(STATES)}
+
+
+def fit_boosted_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit (or load) the class-weighted boosted transition model; one row per state code
+    with its train label count, whether it was fitted, and the train log-loss."""
+    run = forecast_run(spark, source_dir)
+    model = run.transition_model()
+    ll = boosted.train_log_loss(model, run.feature_table().filter(F.col("is_train")))
+    rows = [(k, int(model.train_rows[k]), bool(model.fitted[k]), ll) for k in range(K)]
+    return spark.createDataFrame(rows, "state_code int, train_rows bigint, fitted boolean, train_log_loss double")
+
+
+def boosted_next_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast_run(spark, source_dir).boosted_next_state().select(
+        "entity_id", "period_start", "p_active", "p_dormant", "p_inactive", "predicted_code", "next_state_code"
+    )
+
+
+def boosted_horizon(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast_run(spark, source_dir).boosted_horizon().select(
+        "entity_id", "period_start", "horizon", "p_active", "p_dormant", "p_inactive", "predicted_code"
+    )
+
+
+def fit_state_regressors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit (or load) one value regressor per state; one row per state code."""
+    reg = forecast_run(spark, source_dir).value_regressors()
+    rows = [(k, int(reg.train_rows[k]), reg.kinds[k], reg.train_rmse[k]) for k in range(K)]
+    return spark.createDataFrame(rows, "state_code int, train_rows bigint, kind string, train_rmse double")
+
+
+def value_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast_run(spark, source_dir).value_per_state().select(
+        "entity_id", "period_start", "v_active", "v_dormant", "v_inactive"
+    )
+
+
+def _soft(prefix: str) -> F.Column:
+    return value_ops.expected_value([F.col(f"{prefix}{k}") for k in range(K)], [F.col(f"v_{s}") for s in STATES])
+
+
+def value_regression_soft(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected value two months ahead from state-regressor values weighted by Markov
+    and boosted horizon probabilities; one row per (test row, model)."""
+    t = forecast_run(spark, source_dir).horizon_table(random_seed=None)
+    rows = F.array(
+        F.struct(F.lit("markov").alias("model"), _soft("markov_p").alias("expected_value")),
+        F.struct(F.lit("boosted").alias("model"), _soft("boosted_p").alias("expected_value")),
+    )
+    return t.select("entity_id", "period_start", F.inline(rows))
+
+
+def direct_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One boosted regressor from features at t to the value at t + 2, on test pairs."""
+    run = forecast_run(spark, source_dir)
+    test = run.horizon_training_set().filter(~F.col("is_train"))
+    return boosted.direct_forecast(run.direct_model(), test, FULL_FEATURES).select(
+        "entity_id", "period_start", "target", "forecast"
+    )
+
+
+def _markov_next(run: ForecastRun) -> DataFrame:
+    return run.markov_next_state()
+
+
+def next_state_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = forecast_run(spark, source_dir)
+    mk = ev.labelled(ev.classification_scores(_markov_next(run), actual="next_state_code"), model="markov")
+    bs = ev.labelled(ev.classification_scores(run.boosted_next_state(), actual="next_state_code"), model="boosted")
+    return mk.unionByName(bs)
+
+
+def baseline_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Markov and boosted on test rows; persistence and both running modes on train rows."""
+    run = forecast_run(spark, source_dir)
+    parts = [
+        ("markov", "test", _markov_next(run)),
+        ("boosted", "test", run.boosted_next_state()),
+        ("persistence", "train", baselines.persistence(run.train)),
+        ("global_mode", "train", baselines.global_running_mode(run.train)),
+        ("entity_mode", "train", baselines.entity_running_mode(run.train)),
+    ]
+    out = None
+    for model, split, rows in parts:
+        s = ev.classification_scores(rows, actual="next_state_code").select("n", "weighted_precision", "weighted_f1", "log_loss")
+        s = ev.labelled(s, model=model, split=split)
+        out = s if out is None else out.unionByName(s)
+    return out
+
+
+def _pairs_table(run: ForecastRun, **kw) -> DataFrame:
+    return run.horizon_table(**kw).filter(F.col("has_partner"))
+
+
+def horizon_state_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = forecast_run(spark, source_dir)
+    t = _pairs_table(run, regressors=False, random_seed=None).persist()
+    out = None
+    for model in ("markov", "boosted"):
+        rows = t.withColumnsRenamed(_prob_renames(f"{model}_p")).withColumnRenamed(f"{model}_code", "predicted_code")
+        s = ev.classification_scores(rows, digits=5).select("n", "weighted_precision", "weighted_f1", "log_loss")
+        s = ev.labelled(s, model=model, horizon=run.settings.horizon)
+        out = s if out is None else out.unionByName(s)
+    return out
+
+
+def horizon_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value error two months ahead for {markov, boosted} x {averages, regressors}."""
+    run = forecast_run(spark, source_dir)
+    avgs = [F.lit(a) for a in run.averages()]
+    t = _pairs_table(run, random_seed=None)
+    cols = []
+    for model in ("markov", "boosted"):
+        probs = [F.col(f"{model}_p{k}") for k in range(K)]
+        cols.append(value_ops.expected_value(probs, avgs).alias(f"{model}_averages"))
+        cols.append(_soft(f"{model}_p").alias(f"{model}_regressors"))
+    t = t.select("actual_value", *cols).persist()
+    out = None
+    for model in ("markov", "boosted"):
+        for mapping in ("averages", "regressors"):
+            s = ev.regression_scores(t, forecast=f"{model}_{mapping}", digits=5)
+            s = ev.labelled(s, model=model, mapping=mapping)
+            out = s if out is None else out.unionByName(s)
+    return out
+
+
+def true_state_value_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value error when the regressor of the state that really occurred is used."""
+    run = forecast_run(spark, source_dir)
+    t = _pairs_table(run, boosted_model=False, random_seed=None)
+    v = F.array(*[F.col(f"v_{s}") for s in STATES])
+    t = t.withColumn("forecast", S.pick(v, F.col("actual_code")))
+    return ev.regression_scores(t, digits=5)
+
+
+def predicted_active_value_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State-regressor value error on pairs whose horizon forecast is active, for the
+    Markov, boosted and random-state forecasts."""
+    run = forecast_run(spark, source_dir)
+    t = _pairs_table(run).persist()
+    out = None
+    for model in ("markov", "boosted", "random"):
+        if model == "random":
+            rows = t.filter(F.col("random_code") == 0).withColumn("forecast", F.col("v_active"))
+        else:
+            rows = t.filter(F.col(f"{model}_code") == 0).withColumn("forecast", _soft(f"{model}_p"))
+        s = ev.labelled(ev.regression_scores(rows, digits=5), model=model)
+        out = s if out is None else out.unionByName(s)
+    return out
+
+
+def boosted_latest_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every customer's latest period with the stored boosted transition model and
+    value regressors, write the scores as a table, and return them."""
+    from statecast import storage
+
+    run = forecast_run(spark, source_dir)
+    ft = run.feature_table()
+    latest = run.panel.agg(F.max("period_start")).first()[0]
+    rows = ft.filter(F.col("period_start") == F.lit(latest))
+    fc = run.transition_model().horizon(rows, run.settings.horizon)
+    fc = run.value_regressors().predict(fc)
+    fc = fc.withColumn("expected_value", _soft_from_p())
+    scores = fc.select("entity_id", "period_start", "p_active", "p_dormant", "p_inactive", "predicted_code", "expected_value")
+    return storage.overwrite_table(scores, run.ws.path("scores", "boosted_latest"))
+
+
+def _soft_from_p() -> F.Column:
+    return value_ops.expected_value(value_ops.prob_cols(), [F.col(f"v_{s}") for s in STATES])
