@@ -30,11 +30,22 @@ FEATURE_TABLE_COLUMNS = (
 
 
 class ForecastRun:
-    def __init__(self, ws: Workspace, settings: PanelSettings = PanelSettings(), boost: BoostSettings = BoostSettings()):
+    def __init__(
+        self,
+        ws: Workspace,
+        settings: PanelSettings = PanelSettings(),
+        boost: BoostSettings = BoostSettings(),
+        panel: DataFrame | None = None,
+        tag: str = "built",
+    ):
+        """``panel`` replaces the workspace's panel (e.g. a loaded export); it must carry
+        ``is_train``. ``tag`` keeps models fitted on such a panel apart."""
         self.ws = ws
         self.spark = ws.spark
         self.settings = settings
         self.boost = boost
+        self._panel = panel
+        self.tag = tag
         self._memo: dict = {}
 
     def _m(self, key, fn):
@@ -46,7 +57,7 @@ class ForecastRun:
 
     @property
     def panel(self) -> DataFrame:
-        return self.ws.panel(self.settings)
+        return self._panel if self._panel is not None else self.ws.panel(self.settings)
 
     @property
     def train(self) -> DataFrame:
@@ -114,7 +125,7 @@ class ForecastRun:
     # --- boosted models --------------------------------------------------------------
 
     def _model_path(self, name: str, features) -> str:
-        return self.ws.path("models", settings_key(self.settings), settings_key(self.boost), name, "-".join(features))
+        return self.ws.path("models", self.tag, settings_key(self.settings), settings_key(self.boost), name, "-".join(features))
 
     def transition_model(self, features=FULL_FEATURES) -> boosted.TransitionModel:
         def load_or_fit():
