@@ -247,6 +247,13 @@ def next_state_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.confusion_matrix(rows, actual="next_state_code")
 
 
+def horizon_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confusion of the most likely Markov state h periods ahead against the state that
+    actually occurred then, on test pairs: counts and row percentages."""
+    pairs = forecast_run(spark, source_dir).scored_pairs()
+    return ev.confusion_matrix(pairs, actual="actual_code", predicted="predicted_code")
+
+
 def markov_horizon_report(spark: SparkSession, source_dir: str) -> DataFrame:
     run = forecast_run(spark, source_dir)
     return ev.labelled(ev.classification_scores(run.scored_pairs(), digits=5), horizon=run.settings.horizon)

@@ -434,6 +434,17 @@ FROM cnt"""
 
 MARKOV_HORIZON_REPORT = _with(_P, _M, _PAIRS) + "\n" + classification_sql("scored", "actual_code", "predicted_code", 5, "2 AS horizon, ")
 
+HORIZON_CONFUSION = _with(_P, _M, _PAIRS) + """,
+cells AS (SELECT a.c AS actual_code, b.c AS predicted_code FROM codes a CROSS JOIN codes b),
+cnt AS (
+  SELECT cells.actual_code, cells.predicted_code, CAST(count(s.entity_id) AS BIGINT) AS n
+  FROM cells LEFT JOIN scored s ON s.actual_code = cells.actual_code AND s.predicted_code = cells.predicted_code
+  GROUP BY cells.actual_code, cells.predicted_code
+)
+SELECT actual_code, predicted_code, n,
+       CASE WHEN sum(n) OVER (PARTITION BY actual_code) > 0 THEN 100.0::DOUBLE * n / sum(n) OVER (PARTITION BY actual_code) END AS pct
+FROM cnt"""
+
 MARKOV_VALUE_REPORT = (
     _with(_P, _M, _PAIRS)
     + "\n"
@@ -586,6 +597,7 @@ QUERIES = {
     "markov_next_state_report": MARKOV_NEXT_STATE_REPORT,
     "next_state_confusion": NEXT_STATE_CONFUSION,
     "markov_horizon_report": MARKOV_HORIZON_REPORT,
+    "horizon_confusion": HORIZON_CONFUSION,
     "markov_value_report": MARKOV_VALUE_REPORT,
     "state_mix_drift": STATE_MIX_DRIFT,
     "js_divergence": JS_DIVERGENCE,

@@ -37,6 +37,7 @@ JOBS = {
     "markov_next_state_report": jobs.markov_next_state_report,
     "next_state_confusion": jobs.next_state_confusion,
     "markov_horizon_report": jobs.markov_horizon_report,
+    "horizon_confusion": jobs.horizon_confusion,
     "markov_value_report": jobs.markov_value_report,
     "state_mix_drift": jobs.state_mix_drift,
     "js_divergence": jobs.js_divergence,
