@@ -254,6 +254,14 @@ def horizon_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.confusion_matrix(pairs, actual="actual_code", predicted="predicted_code")
 
 
+def boosted_horizon_confusion(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
+    """Confusion of the boosted model's most likely state h periods ahead (rolled out
+    from its fitted next-state trees) against the state that actually occurred then, on
+    test pairs: counts and row percentages."""
+    t = _pairs_table(forecast_run(spark, source_dir, settings), regressors=False, random_seed=None)
+    return ev.confusion_matrix(t, actual="actual_code", predicted="boosted_code")
+
+
 def markov_horizon_report(spark: SparkSession, source_dir: str) -> DataFrame:
     run = forecast_run(spark, source_dir)
     return ev.labelled(ev.classification_scores(run.scored_pairs(), digits=5), horizon=run.settings.horizon)
@@ -266,13 +274,28 @@ def markov_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return soft.unionByName(hard)
 
 
-def state_mix_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    pairs = forecast_run(spark, source_dir).scored_pairs()
+def state_mix_drift(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
+    pairs = forecast_run(spark, source_dir, settings).scored_pairs()
     return ev.state_mix(pairs, {"markov": "predicted_code", "actual": "actual_code"})
 
 
-def js_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ev.js_divergence(state_mix_drift(spark, source_dir), "markov", "actual")
+def js_divergence(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
+    return ev.js_divergence(state_mix_drift(spark, source_dir, settings), "markov", "actual")
+
+
+def state_mix_drift_boosted(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
+    """Share of each state among the Markov and boosted most likely states h periods
+    ahead and among the states that actually occurred, over the same test pairs, with
+    each forecast's Jensen-Shannon divergence from the actual mix (null on the actual
+    rows)."""
+    t = _pairs_table(forecast_run(spark, source_dir, settings), regressors=False, random_seed=None)
+    mix = ev.state_mix(t, {"markov": "markov_code", "boosted": "boosted_code", "actual": "actual_code"}).persist()
+    js = ev.js_divergence(mix, "markov", "actual").select(F.lit("markov").alias("source"), "js").unionByName(
+        ev.js_divergence(mix, "boosted", "actual").select(F.lit("boosted").alias("source"), "js")
+    )
+    return mix.join(F.broadcast(js), "source", "left").select(
+        "source", "state_code", "n", "share", F.col("js").alias("js_to_actual")
+    )
 
 
 def horizon_sweep(spark: SparkSession, source_dir: str, horizons: int = 12) -> DataFrame:
@@ -449,8 +472,8 @@ def _markov_next(run: ForecastRun) -> DataFrame:
     return run.markov_next_state()
 
 
-def next_state_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = forecast_run(spark, source_dir)
+def next_state_report(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
+    run = forecast_run(spark, source_dir, settings)
     mk = ev.labelled(ev.classification_scores(_markov_next(run), actual="next_state_code"), model="markov")
     bs = ev.labelled(ev.classification_scores(run.boosted_next_state(), actual="next_state_code"), model="boosted")
     return mk.unionByName(bs)
@@ -478,8 +501,8 @@ def _pairs_table(run: ForecastRun, **kw) -> DataFrame:
     return run.horizon_table(**kw).filter(F.col("has_partner"))
 
 
-def horizon_state_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = forecast_run(spark, source_dir)
+def horizon_state_report(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
+    run = forecast_run(spark, source_dir, settings)
     t = _pairs_table(run, regressors=False, random_seed=None).persist()
     out = None
     for model in ("markov", "boosted"):
@@ -490,9 +513,9 @@ def horizon_state_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def horizon_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Value error two months ahead for {markov, boosted} x {averages, regressors}."""
-    run = forecast_run(spark, source_dir)
+def horizon_value_report(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
+    """Value error h periods ahead for {markov, boosted} x {averages, regressors}."""
+    run = forecast_run(spark, source_dir, settings)
     avgs = [F.lit(a) for a in run.averages()]
     t = _pairs_table(run, random_seed=None)
     cols = []
@@ -510,9 +533,9 @@ def horizon_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def true_state_value_error(spark: SparkSession, source_dir: str) -> DataFrame:
+def true_state_value_error(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
     """Value error when the regressor of the state that really occurred is used."""
-    run = forecast_run(spark, source_dir)
+    run = forecast_run(spark, source_dir, settings)
     t = _pairs_table(run, boosted_model=False, random_seed=None)
     v = F.array(*[F.col(f"v_{s}") for s in STATES])
     t = t.withColumn("forecast", S.pick(v, F.col("actual_code")))

@@ -17,6 +17,7 @@ from statecast.sources import panel_files
 from statecast.sources.tables import read_run_configs
 
 MONTHLY = PanelSettings()
+WEEKLY = PanelSettings(freq="W")
 
 
 def export_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,17 +126,17 @@ def _long(df: DataFrame, report: str, ids: list[str], metrics: list[str]) -> Dat
     )
 
 
-def main_forecast_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def main_forecast_run(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
     """The main run: panel, split, Markov and boosted transition models, two-period
     roll-out, both value mappings, and every score, as (report, model, n, metric, value)."""
     cls = ["accuracy", "weighted_precision", "weighted_f1", "log_loss"]
     parts = [
-        _long(jobs.next_state_report(spark, source_dir), "next_state", ["model"], cls),
-        _long(jobs.horizon_state_report(spark, source_dir), "horizon_state", ["model"], cls[1:]),
-        _long(jobs.horizon_value_report(spark, source_dir), "horizon_value", ["model", "mapping"], ["mae", "rmse", "r2"]),
-        _long(jobs.true_state_value_error(spark, source_dir), "true_state_value", [], ["mae", "rmse", "r2"]),
-        _long(jobs.state_mix_drift(spark, source_dir).withColumn("state_code", F.col("state_code")), "state_mix", ["source", "state_code"], ["share"]),
-        jobs.js_divergence(spark, source_dir).select(
+        _long(jobs.next_state_report(spark, source_dir, settings), "next_state", ["model"], cls),
+        _long(jobs.horizon_state_report(spark, source_dir, settings), "horizon_state", ["model"], cls[1:]),
+        _long(jobs.horizon_value_report(spark, source_dir, settings), "horizon_value", ["model", "mapping"], ["mae", "rmse", "r2"]),
+        _long(jobs.true_state_value_error(spark, source_dir, settings), "true_state_value", [], ["mae", "rmse", "r2"]),
+        _long(jobs.state_mix_drift(spark, source_dir, settings).withColumn("state_code", F.col("state_code")), "state_mix", ["source", "state_code"], ["share"]),
+        jobs.js_divergence(spark, source_dir, settings).select(
             F.lit("js_divergence").alias("report"), F.lit("markov").alias("model"), F.lit(None).cast("long").alias("n"), F.lit("js").alias("metric"), F.col("js").alias("value")
         ),
     ]
@@ -145,6 +146,12 @@ def main_forecast_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def weekly_forecast_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main run on the weekly panel: horizon two weeks, dormancy after 52 weeks
+    without a purchase; same reports as the monthly run, to compare period lengths."""
+    return main_forecast_run(spark, source_dir, WEEKLY)
+
+
 ABLATION_SCHEMA = "arm string, population string, n bigint, mae double, rmse double, r2 double"
 
 
