@@ -79,6 +79,24 @@ def frequency_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def markov_frequency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Markov state and state-average value scores two periods ahead at each period
+    length (month, two months, week, two weeks), one row per length."""
+    ws = workspace(spark, source_dir)
+    ws.canonical_lines()
+    settings = [MONTHLY.with_(freq=f) for f in FREQUENCIES]
+    with ThreadPoolExecutor(max_workers=len(settings)) as pool:
+        list(pool.map(ws.panel, settings))
+    out = None
+    for s in settings:
+        pairs = jobs.forecast_run(spark, source_dir, s).scored_pairs()
+        cls = ev.classification_scores(pairs, digits=5).select("n", "weighted_f1", "log_loss")
+        reg = ev.regression_scores(pairs, forecast="expected_value", digits=5).select("mae", "rmse", "r2")
+        part = cls.crossJoin(reg).select(F.lit(s.freq).alias("freq"), F.lit(s.horizon).alias("horizon"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def _config_settings(row) -> PanelSettings:
     return PanelSettings(
         freq=row["freq"],

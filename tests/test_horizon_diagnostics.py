@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statecast.plans import jobs, runs
-from statecast.settings import K
+from statecast.settings import FREQUENCIES, K
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +84,20 @@ def test_weekly_run_reports_weekly_scores(spark, source):
     weekly_pairs = jobs._pairs_table(jobs.forecast_run(spark, source, runs.WEEKLY), boosted_model=False, regressors=False, random_seed=None)
     n = weekly_pairs.count()
     assert {r["n"] for r in w if r["report"] in ("horizon_state", "horizon_value", "true_state_value")} == {n}
+
+
+def test_markov_frequency_report_matches_direct_scores(spark, source):
+    rows = {r["freq"]: r for r in runs.markov_frequency_report(spark, source).collect()}
+    assert sorted(rows) == sorted(FREQUENCIES)
+    sweep = [r for r in jobs.horizon_report_sweep(spark, source).collect() if r["horizon"] == 2][0]
+    for col in ("n", "weighted_f1", "log_loss", "mae", "rmse", "r2"):
+        assert rows["M"][col] == pytest.approx(sweep[col])
+    for freq, r in rows.items():
+        run = jobs.forecast_run(spark, source, runs.MONTHLY.with_(freq=freq))
+        t = jobs._pairs_table(run, boosted_model=False, regressors=False, random_seed=None)
+        pd = t.select(*[f"markov_p{k}" for k in range(K)], "actual_value").toPandas()
+        assert r["n"] == len(pd)
+        forecast = sum(pd[f"markov_p{k}"] * a for k, a in enumerate(run.averages()))
+        err = forecast - pd["actual_value"]
+        assert r["mae"] == pytest.approx(float(np.mean(np.abs(err))), abs=1e-5)
+        assert r["rmse"] == pytest.approx(float(np.sqrt(np.mean(err**2))), abs=1e-5)
