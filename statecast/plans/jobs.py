@@ -296,7 +296,7 @@ def state_mix_drift_boosted(spark: SparkSession, source_dir: str, settings: Pane
     out = mix.join(F.broadcast(js), "source", "left").select(
         "source", "state_code", "n", "share", F.col("js").alias("js_to_actual")
     )
-    return _small_result(out, mix)
+    return small_result(out, mix)
 
 
 def horizon_sweep(spark: SparkSession, source_dir: str, horizons: int = 12) -> DataFrame:
@@ -498,7 +498,7 @@ def baseline_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def _small_result(out: DataFrame, *cached: DataFrame) -> DataFrame:
+def small_result(out: DataFrame, *cached: DataFrame) -> DataFrame:
     """Evaluate a report of a few rows (one per model, mapping or state), release the
     tables cached to score it, and return those rows as a DataFrame."""
     rows = out.collect()
@@ -520,7 +520,7 @@ def horizon_state_report(spark: SparkSession, source_dir: str, settings: PanelSe
         s = ev.classification_scores(rows, digits=5).select("n", "weighted_precision", "weighted_f1", "log_loss")
         s = ev.labelled(s, model=model, horizon=run.settings.horizon)
         out = s if out is None else out.unionByName(s)
-    return _small_result(out, t)
+    return small_result(out, t)
 
 
 def horizon_value_report(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
@@ -540,7 +540,7 @@ def horizon_value_report(spark: SparkSession, source_dir: str, settings: PanelSe
             s = ev.regression_scores(t, forecast=f"{model}_{mapping}", digits=5)
             s = ev.labelled(s, model=model, mapping=mapping)
             out = s if out is None else out.unionByName(s)
-    return _small_result(out, t)
+    return small_result(out, t)
 
 
 def true_state_value_error(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
@@ -565,7 +565,7 @@ def predicted_active_value_error(spark: SparkSession, source_dir: str) -> DataFr
             rows = t.filter(F.col(f"{model}_code") == 0).withColumn("forecast", _soft(f"{model}_p"))
         s = ev.labelled(ev.regression_scores(rows, digits=5), model=model)
         out = s if out is None else out.unionByName(s)
-    return _small_result(out, t)
+    return small_result(out, t)
 
 
 def boosted_latest_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

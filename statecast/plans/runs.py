@@ -237,4 +237,4 @@ def prepared_panel_forecast(spark: SparkSession, source_dir: str, h: int = 3) ->
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return jobs.small_result(out, t)
