@@ -1,9 +1,7 @@
 """Where jobs keep their tables and fitted models.
 
-Tables live under one shared root. On a cluster that root is the folder named by
-``spark.checkpoint.dir`` (shared storage every executor can reach); only when the
-session has none, as in local runs, a fresh folder is created and set as the
-session's checkpoint directory.
+Tables live under one shared root that every executor can reach: the folder named by
+``spark.checkpoint.dir``, or a folder in the session's warehouse when there is none.
 
 A table is a folder of immutable versions ``v00000``, ``v00001``, ...; a version is
 visible once Spark's ``_SUCCESS`` marker is in it. Overwriting a table writes the next
@@ -14,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,19 +20,16 @@ _VERSION = re.compile(r"^v(\d{5})$")
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Shared folder for written tables: the session's checkpoint directory."""
+    """Shared folder for written tables; also made the session's checkpoint directory."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-        if conf_dir:
-            sc.setCheckpointDir(conf_dir)
-        else:
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="statecast-"))
-        root = sc.getCheckpointDir()
+    if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/statecast"
+        sc.setCheckpointDir(root)
     # getCheckpointDir appends a per-application subfolder; tables are shared across
     # applications, so they live beside it.
-    return _strip_scheme(os.path.dirname(root.rstrip("/")))
+    return _strip_scheme(os.path.dirname(sc.getCheckpointDir().rstrip("/")))
 
 
 def _strip_scheme(path: str) -> str:
@@ -97,3 +92,13 @@ def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     """Write a new version and return it read back, which also cuts the lineage."""
     target = write_table(df, path, partition_by)
     return df.sparkSession.read.parquet(target)
+
+
+def stage_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` to a new folder of its own and return it read back.
+
+    This cuts the lineage: a lost executor costs no more than the step it was working on.
+    """
+    path = os.path.join(storage_root(df.sparkSession), "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
