@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +48,7 @@ class MergeTable:
         special = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self.specials = regex.compile(f"({special})") if special else None
         self.pieces = regex.compile(PIECES)
-        self.known: dict[str, int] = {}
-        self.known_ids: list[np.ndarray] = []
+        self.forget()
 
     def leaf(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
         """Leaf values: rank first, then position, so that the least value is the leftmost best merge."""
@@ -56,21 +56,22 @@ class MergeTable:
         found = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[found] == pair, self.ranks[found] * width + at, _NO_MERGE)
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each piece."""
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of all pieces in an order of its own: that order, counts, and ids."""
         sizes = np.array([len(p) for p in pieces], dtype=np.int64)
         widths = 1 << np.ceil(np.log2(np.maximum(sizes, 2))).astype(np.int64)
-        out: list[np.ndarray] = [np.zeros(0, dtype=np.int32)] * len(pieces)
+        none = np.zeros(0, dtype=np.int64)
+        order, counts, ids = [none], [none], [none.astype(np.int32)]
         for width in np.unique(widths):
             rows = np.flatnonzero(widths == width)
             step = max(1, _TREE_NODES // int(width))
             for i in range(0, len(rows), step):
                 some = rows[i : i + step]
                 tokens, alive = self._merge([pieces[r] for r in some], sizes[some], int(width))
-                cuts = np.cumsum(alive.sum(axis=1))[:-1]
-                for r, ids in zip(some, np.split(tokens[alive].astype(np.int32), cuts), strict=True):
-                    out[r] = ids
-        return out
+                order.append(some)
+                counts.append(alive.sum(axis=1))
+                ids.append(tokens[alive].astype(np.int32))
+        return np.concatenate(order), np.concatenate(counts), np.concatenate(ids)
 
     def _merge(self, pieces: list[bytes], sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         n, places = len(pieces), np.arange(width)
@@ -122,20 +123,35 @@ class MergeTable:
                 split.append([p for i, x in enumerate(parts) for p in ([x] if i % 2 else self.pieces.findall(x))])
             else:
                 split.append(self.pieces.findall(text))
+        pieces = list(chain.from_iterable(split))
+        self.learn(pieces)
+        which = np.fromiter(map(self.known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+        counts = self.known_counts[which]
+        ends = np.cumsum(counts)
+        at = np.repeat(self.known_starts[which] - ends + counts, counts) + np.arange(counts.sum())
+        text_ends = np.cumsum([len(x) for x in split], dtype=np.int64)
+        return self.known_ids[at], np.append(0, ends)[text_ends]
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode the pieces not met before."""
         if len(self.known) > _REMEMBERED:
-            self.known, self.known_ids = {}, []
-        new = list({p for pieces in split for p in pieces if p not in self.known})
-        for piece in new:
-            self.known[piece] = len(self.known)
-        plain = [p for p in new if p not in self.special]
-        encoded = dict(zip(plain, self.encode_pieces([p.encode() for p in plain]), strict=True))
-        encoded |= {p: np.array([i], dtype=np.int32) for p, i in self.special.items()}
-        self.known_ids.extend(encoded[p] for p in new)
-        known, ids = self.known, self.known_ids
-        rows = [[ids[known[p]] for p in pieces] for pieces in split]
-        none = np.zeros(0, dtype=np.int32)
-        per_text = [np.concatenate(r) if r else none for r in rows]
-        return np.concatenate([none, *per_text]), np.cumsum([len(x) for x in per_text])
+            self.forget()
+        new = list(set(pieces).difference(self.known, self.special))
+        order, counts, ids = self.encode_pieces([p.encode() for p in new])
+        self.known.update(zip([new[i] for i in order.tolist()], range(len(self.known), len(self.known) + len(new))))
+        self._append(counts, ids)
+
+    def forget(self) -> None:
+        self.known = {token: i for i, token in enumerate(self.special)}
+        self.known_counts = self.known_starts = np.zeros(0, dtype=np.int64)
+        self.known_ids = np.zeros(0, dtype=np.int32)
+        self._append(np.ones(len(self.special), dtype=np.int64), np.array([*self.special.values()], dtype=np.int32))
+
+    def _append(self, counts: np.ndarray, ids: np.ndarray) -> None:
+        starts = len(self.known_ids) + np.cumsum(counts) - counts
+        self.known_starts = np.concatenate([self.known_starts, starts])
+        self.known_counts = np.concatenate([self.known_counts, counts])
+        self.known_ids = np.concatenate([self.known_ids, ids])
 
 
 @lru_cache(maxsize=1)
