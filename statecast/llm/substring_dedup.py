@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statecast.llm.words import Words, blocks, find_words, whole_windows, window_hashes
 
@@ -120,17 +121,16 @@ def _repeats(source: DataFrame, runs: Callable[[pa.RecordBatch], tuple[np.ndarra
     return settled.groupBy("part").applyInArrow(collect, "key long, repeated binary")
 
 
-def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
-    """One row per document: ``doc_id, kept, n_words, n_removed``.
+def remove_repeats(docs: DataFrame, window: int, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: ``doc_id, kept, n_words, n_removed`` and the columns named in ``carry``.
 
     Removes each word that lies in ``window`` consecutive words which also occur in a document with a
     smaller ``doc_id``, a whole number. ``kept`` has the other words, joined by single spaces. Windows are
     judged on the texts as given. A null text has no words. A row without id counts as the last
-    document; rows with equal ids do not repeat each other. Other columns are ignored, and an empty
-    table gives no rows.
+    document; rows with equal ids do not repeat each other. An empty table gives no rows.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(_LAST))).alias("key")
-    texts = docs.select("doc_id", key, F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", key, F.coalesce("text", F.lit("")).alias("text"), *carry)
     lengths = levels(window)
 
     def first_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -172,11 +172,12 @@ def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
                     parts = [w for w, drop in zip(parts, mine, strict=True) if not drop]
                 kept.append(b" ".join(parts))
             columns = [batch.column("doc_id"), pa.array(kept, pa.binary()).cast(pa.string())]
-            columns += [pa.array(words.counts), pa.array(removed)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "kept", "n_words", "n_removed"])
+            columns += [pa.array(words.counts), pa.array(removed), *(batch.column(c) for c in carry)]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, kept string, n_words long, n_removed long"
+    schema = docs.select("doc_id", *carry).schema
+    added = StructType().add("kept", "string").add("n_words", "long").add("n_removed", "long")
+    schema = StructType([schema.fields[0], *added.fields, *schema.fields[1:]])
     return texts.join(repeated, "key", "left").mapInArrow(cut, schema)
 
 
