@@ -18,7 +18,7 @@ do not need all their pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -33,9 +33,6 @@ from statecast.storage import stage_table
 #: Orders by rarity that a pair's sets are compared under.
 ORDERS = 3
 
-#: Parts that the exchanges of hashes are split into, for each shuffle partition.
-_SPLIT = 4
-
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text as sorted hashes, one text after another, and their bounds.
@@ -82,13 +79,15 @@ def _name_sets(size: int):
     return name
 
 
-def _own_shingles(docs: DataFrame, size: int, share: int) -> DataFrame:
-    """How many shingles only one set has, by set (``name, own``), among 1 in ``share`` hash values.
+def _own_shingles(source: DataFrame, read: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """How many shingles only one set has, by set (``name, own``).
+
+    ``read`` gives the shingles to compare in a batch of ``source``, and the name of each one's set.
 
     Hashes travel as arrays. A shingle that several sets of a batch share is sent for two of them: that
     suffices to show that it is shared, and keeps a very common one small.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SPLIT
+    parts = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(target: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(target, kind="stable")
@@ -102,16 +101,7 @@ def _own_shingles(docs: DataFrame, size: int, share: int) -> DataFrame:
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingles, names = [], []
-            for block in blocks(batch):
-                hashes, bounds = shingle_sets(block.column("text"), size)
-                name = np.repeat(set_names(hashes, bounds)[0], np.diff(bounds))
-                chosen = hashes % np.uint64(share) == 0
-                shingles.append(hashes[chosen])
-                names.append(name[chosen])
-            if not shingles:
-                continue
-            shingle, name = np.concatenate(shingles), np.concatenate(names)
+            shingle, name = read(batch)
             order = np.argsort(shingle, kind="stable")
             shingle, name = shingle[order], name[order]
             starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1])) if len(shingle) else order
@@ -141,11 +131,33 @@ def _own_shingles(docs: DataFrame, size: int, share: int) -> DataFrame:
         own = np.bincount(place, weights=joined(table, "x1", np.int32), minlength=len(names))
         return pa.table({"name": names, "own": own.astype(np.int64)})
 
-    dealt = docs.select("text").mapInArrow(spread, "part int, x0 binary, x1 binary")
+    dealt = source.mapInArrow(spread, "part int, x0 binary, x1 binary")
     own = dealt.groupBy("part").applyInArrow(find_own, "part int, x0 binary, x1 binary")
     return own.groupBy("part").applyInArrow(add_up, "name long, own long")
 
 
+def _of_texts(size: int, share: int) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
+    """Reads the shingles of texts that lie in 1 of ``share`` parts of all hash values."""
+
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        shingles, names = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+        for block in blocks(batch):
+            hashes, bounds = shingle_sets(block.column("text"), size)
+            chosen = hashes % np.uint64(share) == 0
+            shingles.append(hashes[chosen])
+            names.append(np.repeat(set_names(hashes, bounds)[0], np.diff(bounds))[chosen])
+        return np.concatenate(shingles), np.concatenate(names)
+
+    return read
+
+
+def _of_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Reads the shingles of sets that are stored as arrays."""
+    lists = batch.column("shingles")
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+    return lists.flatten().to_numpy().view(np.uint64), np.repeat(batch.column("id").to_numpy(), sizes)
+
+
 def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -159,21 +171,19 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_shingles long, name long, name2 long"
     named = stage_table(docs.mapInArrow(_name_sets(size), schema), "sets")
-    key = F.struct("name", "name2")
-
     room = F.floor(F.col("n_shingles") * (100 - percent) / 100)
     share = max(1, int(100 / (100 - percent) / 2.5))
-    own = _own_shingles(docs, size, share)
+    own = _own_shingles(docs.select("text"), _of_texts(size, share))
     distinct = named.filter("n_shingles > 0").groupBy("name", "name2", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     open_sets = distinct.join(own, "name", "left").filter(F.coalesce("own", F.lit(0)) <= room)
-    links = _links(docs, stage_table(open_sets.drop("own"), "open"), size, percent)
+    components = _components(docs, stage_table(open_sets.drop("own"), "open"), size, percent)
 
-    components = connected_components(links).select(
-        F.col("node.name").alias("name"), F.col("node.name2").alias("name2"), "component"
+    linked = distinct.join(components, ["name", "name2"])
+    smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    linked = linked.join(smallest, "component").select("name", "name2", "smallest")
+    by_set = distinct.join(linked, ["name", "name2"], "left").select(
+        "name", "name2", F.coalesce("smallest", "doc_id").alias("component_id")
     )
-    sets = distinct.join(components, ["name", "name2"], "left").withColumn("component", F.coalesce("component", key))
-    smallest = sets.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_set = sets.join(smallest, "component").select("name", "name2", "component_id")
     alone = named.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return (
         named.filter("n_shingles > 0")
@@ -183,8 +193,8 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     )
 
 
-def _links(docs: DataFrame, open_sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between sets, enough of them to connect all that are similar."""
+def _components(docs: DataFrame, open_sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """``name, name2, component`` of all sets that are linked."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in blocks(whole)):
@@ -200,14 +210,24 @@ def _links(docs: DataFrame, open_sets: DataFrame, size: int, percent: int) -> Da
     texts = docs.join(open_sets, "doc_id").select("text", "name", "name2")
     read = texts.mapInArrow(shingles, "name long, name2 long, shingles array<long>")
     sets = read.groupBy("name", "name2").agg(F.first("shingles").alias("shingles"))
-    sets = stage_table(sets.select(F.struct("name", "name2").alias("id"), "shingles"), "shingles")
+    sets = stage_table(sets.withColumn("id", F.monotonically_increasing_id()), "shingles")
+    names = sets.select("name", "name2", F.col("id").alias("node"))
+    links = _links(sets.select("id", "shingles"), percent)
+    return names.join(connected_components(links), "node").drop("node")
+
+
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between sets, enough of them to connect all that are similar."""
+    room = F.floor(F.size("shingles") * (100 - percent) / 100)
+    own_counts = _own_shingles(sets, _of_sets).withColumnRenamed("name", "id")
+    sets = sets.join(own_counts, "id", "left").filter(F.coalesce("own", F.lit(0)) <= room).drop("own")
 
     counted = sets.select("id", F.explode("shingles").alias("shingle"))
     common = counted.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
     shared = counted.join(common, "shingle").groupBy("id").agg(F.collect_list(F.struct("n", "shingle")).alias("shared"))
     n = F.size("shingles")
     own = n - F.size("shared")
-    first = F.floor(n * (100 - percent) / 100) + 1 - own
+    first = room + 1 - own
 
     def first_shingles(order: int) -> Column:
         ranked = F.transform("shared", lambda x: F.struct(x["n"], F.xxhash64(x["shingle"], F.lit(order)), x["shingle"]))
@@ -222,7 +242,7 @@ def _links(docs: DataFrame, open_sets: DataFrame, size: int, percent: int) -> Da
         *(first_shingles(i).alias(f"first{i}") for i in range(ORDERS)),
     )
     ready = stage_table(ready, "ordered")
-    members = ready.select("id", "n", "own", F.explode("first0").alias("shingle"))
+    members = ready.select("id", "n", "own", F.posexplode("first0").alias("at", "shingle"))
 
     centre = members.groupBy("shingle").agg(F.min(F.struct(F.col("own") / F.col("n"), "id")).alias("centre"))
     to_centre = members.join(centre, "shingle").select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
@@ -252,14 +272,20 @@ def _links(docs: DataFrame, open_sets: DataFrame, size: int, percent: int) -> Da
         placed = stage_table(
             placed.join(second, "shingle")
             .filter(F.col("own") + others <= may_differ(F.col("n"), largest) + 1e-6)
-            .select("id", "n", "own", "shingle", "component"),
+            .select("id", "n", "own", "at", "shingle", "component"),
             "placed",
         )
-    a, b = placed.alias("a"), placed.alias("b")
+    # The smaller set of a pair may lack less in the other, so fewer of its shingles count as first.
+    few = F.floor(F.col("n") * (100 - percent) / (100 + percent)) - F.col("own")
+    a, b = placed.filter(F.col("at") <= few).alias("a"), placed.alias("b")
+    least_common = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent) - 1e-6)
     apart = a.join(b, F.col("a.shingle") == F.col("b.shingle")).filter(
-        (F.col("a.component") < F.col("b.component"))
-        & (F.col("a.own") + F.col("b.own") <= may_differ(F.col("a.n"), F.col("b.n")) + 1e-6)
-        & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
+        (F.col("a.component") != F.col("b.component"))
+        & ((F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.id") < F.col("b.id"))))
+        # No shingle before the first common one is in both, so neither set may have too many before it.
+        & (F.col("a.own") + F.col("a.at") <= F.col("a.n") - least_common)
+        & (F.col("b.own") + F.col("b.at") <= F.col("b.n") - least_common)
+        & (F.col("a.n") * 100 >= F.col("b.n") * percent)
     )
     rest = _similar(apart.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), ready, percent)
     return near.unionByName(rest)

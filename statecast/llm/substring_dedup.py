@@ -25,9 +25,6 @@ from statecast.llm.words import Words, blocks, find_words, whole_windows, window
 #: Words of the shortest runs compared.
 SHORTEST = 7
 
-#: Parts that the exchanges of hashes are split into, for each shuffle partition.
-_SPLIT = 4
-
 #: Stands for a missing id, and so counts as the largest.
 _LAST = np.iinfo(np.int64).max
 
@@ -65,7 +62,7 @@ def _survivors(docs: np.ndarray, least: np.ndarray, repeated: pa.Array) -> np.nd
 
 def _repeats(source: DataFrame, runs: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], earlier: bool) -> DataFrame:
     """Hashes by document (``key, repeated``) that another document has too, or a smaller one if ``earlier``."""
-    parts = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SPLIT
+    parts = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(confirmed: bool, target: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
         part = (target.astype(np.uint64) % np.uint64(parts)).astype(np.int32)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from statecast.llm.words import Words, blocks, find_words, mix
 
 #: Bounded sample of labelled rows of each class that the model is trained on.
-SAMPLE_ROWS = 2_000
+SAMPLE_ROWS = 1_000
 
 #: Words of a window, and words from one window to the next.
 WINDOW, STEP = 32, 16
@@ -154,9 +154,9 @@ def evidence(feature: np.ndarray, text: np.ndarray, toxic: np.ndarray, buckets:
 
     A feature of fewer than ``LEAST_TEXTS`` texts says nothing: it would only name the texts learnt from.
     """
-    pairs = np.unique(np.stack([feature, text]), axis=1)
-    bad = np.bincount(pairs[0], weights=toxic[pairs[1]], minlength=buckets)
-    all_ = np.bincount(pairs[0], minlength=buckets)
+    feature, text = np.divmod(np.unique(feature * len(toxic) + text), max(1, len(toxic)))
+    bad = np.bincount(feature, weights=toxic[text], minlength=buckets)
+    all_ = np.bincount(feature, minlength=buckets)
     odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((all_ - bad + 0.5) / (len(toxic) - toxic.sum() + 1))
     return np.where(all_ >= LEAST_TEXTS, odds * all_ / (all_ + 4), 0).astype(np.float32)
 
@@ -174,7 +174,7 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3, epochs: int = 6,
         owner = words.doc_of_word() + before
         word.append((words.hashes % np.uint64(WORD_BUCKETS)).astype(np.int64))
         word_text.append(owner)
-        distinct = np.unique(np.stack([words.hashes, owner.astype(np.uint64)]), axis=1, return_index=True)[1]
+        distinct = np.unique(mix(words.hashes + owner.astype(np.uint64)), return_index=True)[1]
         found, starts = letter_runs(words, distinct)
         runs.append(found)
         run_text.append(np.repeat(owner[distinct], np.diff(np.append(starts, len(found)))))
