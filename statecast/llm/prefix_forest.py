@@ -160,8 +160,8 @@ def fit_ascent(distinct: DataFrame, planes: Planes, n_rows: int, k: int, recall:
     for q, bits, n in counts.collect():
         met[q, bits] = n
     pairs = parts.select("q", F.explode(F.arrays_zip("near", "longest")).alias("x"))
-    place = F.row_number().over(Window.partitionBy("q").orderBy("x.near"))
-    true = pairs.withColumn("place", place).filter(F.col("place") <= k + 1).select("q", "x.longest").toPandas()
+    place = F.row_number().over(Window.partitionBy("q").orderBy("x.near"))  # the first is the query itself
+    true = pairs.withColumn("place", place).filter(F.col("place").between(2, k + 1)).select("q", "x.longest").toPandas()
     met_from = met[:, ::-1].cumsum(axis=1)[:, ::-1]  # rows that share at least so many bits, in any tree
     for enough in np.unique(np.geomspace(k + 1, max(k + 2, n_rows * planes.normals.shape[1] // BITS), 200).astype(int)):
         level = (met_from >= enough).sum(axis=1) - 1
