@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 from statecast.functions import periods as P
 from statecast.functions import states as S
 
-# Upper bound on the number of distinct periods held as a literal list. Periods are
-# bounded by the calendar span of the data, not by its size: 100 years of weeks is ~5,200.
-MAX_PERIODS = 100_000
-
 MEASURES = ("value", "quantity", "invoices", "value_per_unit", "value_per_invoice", "units_per_invoice")
 
 PANEL_COLUMNS = (
@@ -108,9 +104,7 @@ def period_snapshot(lines: DataFrame, log_value: bool = True) -> DataFrame:
 
 def observed_periods(snapshot: DataFrame) -> list[dt.date]:
     """Sorted distinct period starts of the snapshot (bounded by the calendar span)."""
-    rows = snapshot.select("period_start").distinct().orderBy("period_start").limit(MAX_PERIODS + 1).collect()
-    if len(rows) > MAX_PERIODS:
-        raise ValueError(f"more than {MAX_PERIODS} distinct periods; choose a longer period")
+    rows = snapshot.select("period_start").distinct().orderBy("period_start").collect()
     return [r[0] for r in rows]
 
 

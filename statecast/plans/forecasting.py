@@ -111,8 +111,9 @@ class ForecastRun:
         """Test rows (or train rows when ``split`` is True) with a same-split partner h
         periods later, carrying actual_code and actual_value."""
         h = self.settings.horizon if h is None else h
-        aligned = horizon_ops.align_horizon(self.panel, self.settings.freq, h, self.anchor())
-        return aligned.filter(F.col("is_train") == F.lit(split))
+        # Partners share the split, so only its rows need to be shuffled.
+        rows = self.panel.filter(F.col("is_train") == F.lit(split))
+        return horizon_ops.align_horizon(rows, self.settings.freq, h, self.anchor())
 
     def scored_pairs(self, h: int | None = None) -> DataFrame:
         """Test pairs with Markov horizon probabilities, soft and hard state-average values."""
@@ -219,8 +220,8 @@ class ForecastRun:
 
         h = self.settings.horizon if h is None else h
         paired = horizon_ops.with_partner(
-            self.feature_table(), self.settings.freq, h, {"actual_code": "state_code", "actual_value": "value"}, self.anchor()
-        ).filter(~F.col("is_train"))
+            self.test_features(), self.settings.freq, h, {"actual_code": "state_code", "actual_value": "value"}, self.anchor()
+        )
         mp = markov.row_of(markov.matrix_power(self.matrix(), h), F.col("state_code"))
         out = paired.withColumn("_mp", mp).select(
             "*", *[F.col("_mp")[k].alias(f"markov_p{k}") for k in range(3)], S.argmax_array(F.col("_mp")).alias("markov_code")

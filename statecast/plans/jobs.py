@@ -223,12 +223,12 @@ def latest_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     run = forecast_run(spark, source_dir)
     panel = run.panel
     latest = panel.agg(F.max("period_start")).first()[0]
-    rows = panel.filter(F.col("period_start") == F.lit(latest)).select("entity_id", "period_start", "state", "state_code")
-    fc = value_ops.soft_value(run.markov_horizon(rows=rows).join(rows.select("entity_id", "state"), "entity_id"), run.averages())
+    rows = panel.filter(F.col("period_start") == F.lit(latest))
+    fc = value_ops.soft_value(run.markov_horizon(rows=rows), run.averages())
     return fc.select(
         "entity_id",
         "period_start",
-        "state",
+        S.state_name(F.col("state_code")).alias("state"),
         "p_active",
         "p_dormant",
         "p_inactive",

@@ -44,9 +44,13 @@ class Workspace:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
-        self.key = f"{workbook.source_fingerprint(source_dir)}-{_CODE}"
+        self.key = self.current_key(spark, source_dir)
         self._memo: dict = {}
 
+    @staticmethod
+    def current_key(spark: SparkSession, source_dir: str) -> str:
+        return f"{workbook.source_fingerprint(spark, source_dir)}-{_CODE}"
+
     def path(self, *parts: str) -> str:
         return storage.table_path(self.spark, self.key, *parts)
 
@@ -132,10 +136,13 @@ _WORKSPACES: dict = {}
 
 
 def workspace(spark: SparkSession, source_dir: str) -> Workspace:
-    """One workspace per (session, input folder), shared by the jobs of a process."""
+    """One workspace per (session, input folder), shared by the jobs of a process.
+
+    When an input file has changed, a new one takes its place, with nothing derived yet.
+    """
     k = (id(spark), os.path.abspath(source_dir))
     ws = _WORKSPACES.get(k)
-    if ws is None or ws.spark is not spark:
+    if ws is None or ws.spark is not spark or ws.key != Workspace.current_key(spark, source_dir):
         ws = Workspace(spark, source_dir)
         _WORKSPACES[k] = ws
     return ws

@@ -88,15 +88,20 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(list(LINE_COLUMNS))
 
 
-def source_fingerprint(source_dir: str, names: tuple[str, ...] = SHEETS) -> str:
-    """Short key of the input files (path, size, mtime) used to name derived tables."""
-    h = hashlib.sha1()
-    for n in names:
-        p = table_file(source_dir, n)
-        h.update(os.path.abspath(p).encode())
-        try:
-            st = os.stat(p)
-            h.update(f"{st.st_size}:{int(st.st_mtime)}".encode())
-        except OSError:
-            h.update(b"remote")
-    return h.hexdigest()[:12]
+def source_fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ...] = SHEETS) -> str:
+    """Short key of the input files, used to name derived tables.
+
+    Covers path, length and modification time of every file of each table and of further
+    deliveries to it (``name*.parquet``), on any store that Spark reads.
+    """
+    jvm = spark.sparkContext._jvm
+    seen = []
+    for name in names:
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}*.parquet")
+        fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for found in fs.globStatus(pattern) or []:
+            files = fs.listFiles(found.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                seen.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return hashlib.sha1("\n".join([source_dir, *sorted(seen)]).encode()).hexdigest()[:12]
