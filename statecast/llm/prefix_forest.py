@@ -65,7 +65,7 @@ def common_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: str, k: int = 10, trees: int = 24, recall: float = 0.96, seed: int = 7
+    vectors: DataFrame, is_query: str, k: int = 10, trees: int = 24, recall: float = 0.98, seed: int = 7
 ) -> DataFrame:
     """The ``k`` nearest other rows of each row of ``vectors`` for which SQL condition ``is_query`` holds.
 
