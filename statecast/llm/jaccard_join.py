@@ -33,6 +33,9 @@ from statecast.storage import stage_table
 #: Orders by rarity that a pair's sets are compared under.
 ORDERS = 3
 
+#: Rows of 64 bits each in the filter that texts pass before they are shuffled: at most 2**20 small rows are broadcast.
+_FILTER_ROWS = 1 << 20
+
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text as sorted hashes, one text after another, and their bounds.
@@ -193,6 +196,19 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     )
 
 
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose ``doc_id`` is not in ``wanted``, found without a shuffle of ``docs``.
+
+    The filter has a fixed number of bits. The more ids are wanted the more other rows pass, so a join must follow.
+    """
+    hashed = F.xxhash64("doc_id")
+    row, bit = F.pmod(hashed, F.lit(_FILTER_ROWS)), F.shiftrightunsigned(hashed, 58).cast("int")
+    bits = wanted.select(row.alias("_row"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
+    bits = bits.groupBy("_row").agg(F.bit_or("_bit").alias("_bits"))
+    found = docs.withColumn("_row", row).join(F.broadcast(bits), "_row")
+    return found.filter(F.getbit("_bits", bit) == 1).select(docs.columns)
+
+
 def _components(docs: DataFrame, open_sets: DataFrame, size: int, percent: int) -> DataFrame:
     """``name, name2, component`` of all sets that are linked."""
 
@@ -207,7 +223,7 @@ def _components(docs: DataFrame, open_sets: DataFrame, size: int, percent: int)
             same = (first == sets["name"].to_numpy()) & (second == sets["name2"].to_numpy())
             yield sets.filter(pa.array(same))
 
-    texts = docs.join(open_sets, "doc_id").select("text", "name", "name2")
+    texts = _likely(docs, open_sets).join(open_sets, "doc_id").select("text", "name", "name2")
     read = texts.mapInArrow(shingles, "name long, name2 long, shingles array<long>")
     sets = read.groupBy("name", "name2").agg(F.first("shingles").alias("shingles"))
     sets = stage_table(sets.withColumn("id", F.monotonically_increasing_id()), "shingles")
