@@ -88,14 +88,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(list(LINE_COLUMNS))
 
 
-def source_fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ...] = SHEETS) -> str:
-    """Short key of the input files, used to name derived tables.
-
-    Covers path, length and modification time of every file of each table and of further
-    deliveries to it (``name*.parquet``), on any store that Spark reads.
-    """
+def source_files(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> dict[str, str]:
+    """Length and modification time by path of every file of each table and of further
+    deliveries to it (``name*.parquet``), on any store that Spark reads."""
     jvm = spark.sparkContext._jvm
-    seen = []
+    seen = {}
     for name in names:
         pattern = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}*.parquet")
         fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -103,5 +100,11 @@ def source_fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, .
             files = fs.listFiles(found.getPath(), True)
             while files.hasNext():
                 file = files.next()
-                seen.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+                seen[str(file.getPath())] = f"{file.getLen()}:{file.getModificationTime()}"
+    return seen
+
+
+def source_fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ...] = SHEETS) -> str:
+    """Short key of the input files, used to name derived tables."""
+    seen = [f"{path}:{state}" for path, state in source_files(spark, source_dir, names).items()]
     return hashlib.sha1("\n".join([source_dir, *sorted(seen)]).encode()).hexdigest()[:12]
