@@ -42,16 +42,16 @@ def is_valid_value(v: Column) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (v >= 0)
 
 
-def is_test_item(description: Column) -> Column:
+def is_test_item(description: Column, text: str = TEST_ITEM_DESCRIPTION) -> Column:
     """Exactly the test item's text; null descriptions and near variants are not."""
-    return F.coalesce(description == F.lit(TEST_ITEM_DESCRIPTION), F.lit(False))
+    return F.coalesce(description == F.lit(text), F.lit(False))
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Keep lines with a customer, not the test item and of non-negative value; attach
+def clean_lines(lines: DataFrame, excluded_item: str = TEST_ITEM_DESCRIPTION) -> DataFrame:
+    """Keep lines with a customer, not the excluded item and of non-negative value; attach
     the event date, its month and the line value."""
     v = line_value(lines)
-    kept = lines.filter(F.col("entity_id").isNotNull() & ~is_test_item(F.col("description")) & is_valid_value(v))
+    kept = lines.filter(F.col("entity_id").isNotNull() & ~is_test_item(F.col("description"), excluded_item) & is_valid_value(v))
     d = F.to_date(F.col("event_ts"))
     return kept.select(
         *LINE_COLUMNS,

@@ -37,15 +37,18 @@ class ForecastRun:
         boost: BoostSettings = BoostSettings(),
         panel: DataFrame | None = None,
         tag: str = "built",
+        value_col: str = "value",
     ):
         """``panel`` replaces the workspace's panel (e.g. a loaded export); it must carry
-        ``is_train``. ``tag`` keeps models fitted on such a panel apart."""
+        ``is_train``. ``tag`` keeps models fitted on such a panel apart. ``value_col`` is the panel column that state averages are
+        taken of."""
         self.ws = ws
         self.spark = ws.spark
         self.settings = settings
         self.boost = boost
         self._panel = panel
         self.tag = tag
+        self.value_col = value_col
         self._memo: dict = {}
 
     def _m(self, key, fn):
@@ -85,7 +88,7 @@ class ForecastRun:
         return self._m("matrix", lambda: markov.collect_matrix(self.transition_table()))
 
     def averages_table(self) -> DataFrame:
-        return value_ops.state_averages(self.train)
+        return value_ops.state_averages(self.train, self.value_col)
 
     def averages(self) -> list[float]:
         return self._m("averages", lambda: value_ops.collect_averages(self.averages_table()))
@@ -163,7 +166,7 @@ class ForecastRun:
             path = self._model_path("direct", features)
             if storage.table_exists(self.spark, path):
                 return GBTRegressionModel.load(os.path.join(storage.current_version(self.spark, path), "model"))
-            train = self.horizon_training_set().filter(F.col("is_train"))
+            train = self.horizon_training_set(split=True)
             model = boosted.fit_direct_regressor(train, tuple(features), self.boost)
             target = self._next_version(path)
             model.write().overwrite().save(os.path.join(target, "model"))
@@ -196,10 +199,13 @@ class ForecastRun:
         rows = self.test_features() if rows is None else rows
         return self.value_regressors(features).predict(rows)
 
-    def horizon_training_set(self, h: int | None = None) -> DataFrame:
-        """Feature rows at t with the value at t + h (same split) as target."""
+    def horizon_training_set(self, h: int | None = None, split: bool | None = None) -> DataFrame:
+        """Feature rows at t with the value at t + h (same split) as target; of one split if ``split`` is given."""
         h = self.settings.horizon if h is None else h
-        paired = horizon_ops.with_partner(self.feature_table(), self.settings.freq, h, {"target": "value"}, self.anchor())
+        rows = self.feature_table()
+        if split is not None:
+            rows = rows.filter(F.col("is_train") == F.lit(split))
+        paired = horizon_ops.with_partner(rows, self.settings.freq, h, {"target": "value"}, self.anchor())
         return paired.filter(F.col("has_partner")).select(
             "entity_id", "period_start", "is_train", *FULL_FEATURES, "target"
         )

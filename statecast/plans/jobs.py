@@ -463,7 +463,7 @@ def value_regression_soft(spark: SparkSession, source_dir: str) -> DataFrame:
 def direct_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """One boosted regressor from features at t to the value at t + 2, on test pairs."""
     run = forecast_run(spark, source_dir)
-    test = run.horizon_training_set().filter(~F.col("is_train"))
+    test = run.horizon_training_set(split=False)
     return boosted.direct_forecast(run.direct_model(), test, FULL_FEATURES).select(
         "entity_id", "period_start", "target", "forecast"
     )

@@ -78,10 +78,10 @@ class Workspace:
         return lines
 
     def clean_lines(self, settings: PanelSettings = PanelSettings()) -> DataFrame:
-        return cleaning.clean_lines(self.sampled_lines(settings))
+        return cleaning.clean_lines(self.sampled_lines(settings), settings.excluded_item)
 
     def threshold(self, settings: PanelSettings = PanelSettings()) -> float | None:
-        k = ("threshold", settings.half_sample, settings.sample_fraction, settings.seed, settings.outlier_quantile)
+        k = ("threshold", settings.half_sample, settings.sample_fraction, settings.seed, settings.outlier_quantile, settings.excluded_item)
         if k not in self._memo:
             self._memo[k] = cleaning.exact_quantile(self.clean_lines(settings), "line_value", settings.outlier_quantile)
         return self._memo[k]

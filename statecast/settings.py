@@ -68,6 +68,10 @@ class PanelSettings:
     half_sample: bool = False
     sample_fraction: float = 0.5
     seed: int = 42
+    #: Periods without a purchase after which a customer is dormant; one year if not given.
+    dormant_after: int | None = None
+    #: Lines with exactly this description are left out.
+    excluded_item: str = TEST_ITEM_DESCRIPTION
 
     def __post_init__(self):
         check_freq(self.freq)
@@ -82,7 +86,7 @@ class PanelSettings:
 
     @property
     def dormancy(self) -> int:
-        return DORMANCY_PERIODS[self.freq]
+        return DORMANCY_PERIODS[self.freq] if self.dormant_after is None else self.dormant_after
 
     def with_(self, **changes) -> "PanelSettings":
         return replace(self, **changes)

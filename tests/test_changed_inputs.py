@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from statecast.plans import feed_jobs, jobs
+from statecast.plans.workspace import workspace
+from statecast.settings import PanelSettings
 from statecast.sources import panel_files
 
 
@@ -53,3 +55,13 @@ def test_panel_export_keeps_texts(spark, scratch):
     panel_files.write_panel_csv(spark.createDataFrame(rows, schema), folder)
     back = panel_files.read_panel_csv(spark, folder).orderBy("entity_id").select("country").collect()
     assert [r[0] for r in back] == texts
+
+
+def test_dormancy_and_excluded_item_are_settings(spark, data_dir):
+    tables = workspace(spark, os.path.join(data_dir, "sf0.001"))
+    idle = (F.col("state") == "inactive") & (F.col("recency") > 3)
+    assert tables.panel(PanelSettings()).filter(idle).count() > 0
+    assert tables.panel(PanelSettings(dormant_after=3)).filter(idle).count() == 0
+    item = tables.clean_lines().filter("description is not null").first().description
+    left = tables.clean_lines(PanelSettings(excluded_item=item))
+    assert left.filter(F.col("description") == item).count() == 0
