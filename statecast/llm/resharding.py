@@ -3,7 +3,8 @@
 Documents are counted in blocks of fixed number: by old shard and text hash, so that equal texts
 share a block. A minimum-cost flow from the old shards' sizes to the new ones' capacities says
 how many bytes go where; staying costs nothing. Whole blocks are then dealt out to follow the
-flow. A block too large for that, as with very many copies of one text, is dealt out in parts.
+flow. Blocks are dealt out in parts, largest first, only while the shards would otherwise be uneven,
+as with very many copies of one text.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from statecast.storage import stage_table
 #: Blocks of each old shard, and parts of each block.
 BLOCKS, PARTS = 256, 64
 
+#: Share of a shard by which its size may miss the mean before more blocks are dealt out in parts.
+UNEVEN = 0.01
+
 
 def cheapest_flow(supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """Bytes to send from each old shard to each new one at the least total cost.
@@ -91,7 +95,8 @@ def reshard(docs: DataFrame, n_old: int, n_new: int) -> DataFrame:
 
     Returns the columns of ``docs`` as read from the new files, with ``size`` (UTF-8 bytes of the text
     and 1), ``shard`` and ``slot``, the place within the shard. Shards that gain and lose nothing
-    keep their files: their rows are read from ``docs``. A null text is empty; rows with equal or
+    keep their files: their rows are read from ``docs``. Equal texts of one old shard stay together unless
+    the new shards could not be even then. A null text is empty; rows with equal or
     null ``doc_id`` are moved one by one; an empty table stays empty. Columns of ``docs`` called
     ``size``, ``shard`` or ``slot`` are replaced.
     """
@@ -113,9 +118,16 @@ def reshard(docs: DataFrame, n_old: int, n_new: int) -> DataFrame:
     flow = cheapest_flow(supply, capacity, moving)
 
     whole = cells.groupby(["old_shard", "_block"])["bytes"].transform("sum")
-    cells["unit"] = np.where(whole > max(1, total // n_new // 50), cells["_part"], -1)
-    units = cells.groupby(["old_shard", "_block", "unit"], as_index=False)["bytes"].sum()
-    units["shard"] = deal_blocks(units["old_shard"].to_numpy(), units["bytes"].to_numpy(), flow)
+    share = total // n_new
+    limit = share
+    while True:
+        cells["unit"] = np.where(whole > max(1, limit), cells["_part"], -1)
+        units = cells.groupby(["old_shard", "_block", "unit"], as_index=False)["bytes"].sum()
+        units["shard"] = deal_blocks(units["old_shard"].to_numpy(), units["bytes"].to_numpy(), flow)
+        filled = np.bincount(units["shard"], weights=units["bytes"], minlength=n_new)
+        if np.abs(filled - capacity).max(initial=0) <= share * UNEVEN or limit <= share // 50:
+            break
+        limit //= 2
     cells = cells.merge(units.drop(columns="bytes"), on=["old_shard", "_block", "unit"])
     cells["before"] = cells.groupby("shard")["n"].cumsum() - cells["n"]
     moved = cells[cells["old_shard"] != cells["shard"]]

@@ -136,6 +136,15 @@ def test_new_shards_are_even(spark, docs, rows):
     assert all(r.size == len((rows[r.doc_id][1] or "").encode()) + 1 for r in placed)
 
 
+def test_equal_texts_share_a_shard(spark):
+    texts = [(i, f"text number {i} " * 3) for i in range(4000)] + [(5000 + i, "many copies of this text") for i in range(500)]
+    old = F.pmod(F.xxhash64("text"), F.lit(3)).cast("int")
+    placed = resharding.reshard(spark.createDataFrame(texts, "doc_id long, text string").withColumn("old_shard", old), 3, 4)
+    assert placed.filter("doc_id >= 5000").select("shard").distinct().count() == 1
+    sizes = [r["sum(size)"] for r in placed.groupBy("shard").sum("size").collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.02 * min(sizes)
+
+
 def test_flow_moves_the_least():
     moving = 1.0 - np.eye(3, 4)
     flow = resharding.cheapest_flow(np.array([10, 2, 8]), np.array([5, 5, 5, 5]), moving)
