@@ -13,6 +13,9 @@ to the state whose first occurrence came first.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,7 +91,7 @@ def global_running_mode(train: DataFrame, buckets: int | None = None, rows_per_b
     into ``buckets`` contiguous id ranges (boundaries from an approximate quantile of
     the ids; by default enough ranges for about ``rows_per_bucket`` rows each, and at
     least one per core). Per-bucket state counts (``buckets`` x K numbers) are prefix-summed on the
-    driver and added as literals to running counts computed within each bucket. The
+    driver and added to running counts computed within each bucket. The
     first occurrence of each state in the global order is one global aggregate (K
     keys). The result is exact and does not depend on the bucket cut.
     """
@@ -103,29 +106,23 @@ def global_running_mode(train: DataFrame, buckets: int | None = None, rows_per_b
     first_rank = {k: r for r, (_, k) in enumerate(present)}
 
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(train.approxQuantile("entity_id", probs, 0.001))) if buckets > 1 else []
-    cut_arr = F.array(*[F.lit(int(c)).cast("long") for c in cuts]) if cuts else F.array().cast("array<bigint>")
-    bucket = F.size(F.filter(cut_arr, lambda c: c < F.col("entity_id")))
-    df = train.withColumn("_b", bucket)
-
-    per_bucket = df.groupBy("_b").agg(*[F.count_if(F.col("next_state_code") == k).alias(f"n{k}") for k in range(K)]).collect()
-    nb = len(cuts) + 1
-    tot = [[0] * K for _ in range(nb)]
-    for r in per_bucket:
-        for k in range(K):
-            tot[r["_b"]][k] = r[f"n{k}"]
-    offsets = [[0] * nb for _ in range(K)]
-    for k in range(K):
-        run = 0
-        for b in range(nb):
-            offsets[k][b] = run
-            run += tot[b][k]
+    # The error must be well below one range, or neighbouring cuts fall together.
+    cuts = sorted(set(train.approxQuantile("entity_id", probs, 1 / (4 * buckets)))) if buckets > 1 else []
+    df = train.withColumn("_b", F.lit(0.0))
+    if cuts:
+        ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_id", outputCol="_b")
+        df = ranges.transform(train.withColumn("_id", F.col("entity_id").cast("double"))).drop("_id")
+
+    per_bucket = df.groupBy("_b").agg(*[F.count_if(F.col("next_state_code") == k).alias(f"n{k}") for k in range(K)])
+    before, offsets = [0] * K, []
+    for b, *counts in sorted(per_bucket.collect()):
+        offsets.append((b, *before))
+        before = [x + n for x, n in zip(before, counts)]
+    schema = "_b double, " + ", ".join(f"_before{k} long" for k in range(K))
+    df = df.join(F.broadcast(train.sparkSession.createDataFrame(offsets, schema)), "_b")
 
     w = Window.partitionBy("_b").orderBy("entity_id", "period_start").rowsBetween(Window.unboundedPreceding, 0)
-    counts = [
-        F.count_if(F.col("next_state_code") == k).over(w) + F.element_at(F.array(*[F.lit(o) for o in offsets[k]]), F.col("_b") + 1)
-        for k in range(K)
-    ]
+    counts = [F.count_if(F.col("next_state_code") == k).over(w) + F.col(f"_before{k}") for k in range(K)]
     # A state not yet seen at this row has count 0 and cannot win, so its first-occurrence
     # rank is only used among seen states, where the global first-occurrence order decides.
     firsts = [F.lit(first_rank.get(k, K)) for k in range(K)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from statecast import storage
 from statecast.operators import boosted, horizon as horizon_ops, markov, panel as panel_ops, value as value_ops
-from statecast.plans.workspace import Workspace, settings_key
+from statecast.plans.workspace import Workspace, panel_key, settings_key
 from statecast.settings import FULL_FEATURES, REDUCED_FEATURES, BoostSettings, PanelSettings
 
 FEATURE_TABLE_COLUMNS = (
@@ -129,7 +129,7 @@ class ForecastRun:
     # --- boosted models --------------------------------------------------------------
 
     def _model_path(self, name: str, features) -> str:
-        return self.ws.path("models", self.tag, settings_key(self.settings), settings_key(self.boost), name, "-".join(features))
+        return self.ws.path("models", self.tag, panel_key(self.settings), settings_key(self.boost), name, "-".join(features))
 
     def transition_model(self, features=FULL_FEATURES) -> boosted.TransitionModel:
         def load_or_fit():
@@ -163,7 +163,7 @@ class ForecastRun:
         from pyspark.ml.regression import GBTRegressionModel
 
         def load_or_fit():
-            path = self._model_path("direct", features)
+            path = self._model_path(f"direct-{self.settings.horizon}", features)
             if storage.table_exists(self.spark, path):
                 return GBTRegressionModel.load(os.path.join(storage.current_version(self.spark, path), "model"))
             train = self.horizon_training_set(split=True)
@@ -242,3 +242,7 @@ class ForecastRun:
         if random_seed is not None:
             out = out.withColumn("random_code", baselines.random_code(self.state_rows(), random_seed))
         return out.withColumn("horizon", F.lit(h))
+
+    def scored_table(self) -> DataFrame:
+        """The horizon table with all forecasts, scored once and stored; the reports of a run share it."""
+        return self._m("scored", lambda: storage.stage_table(self.horizon_table(), "scored"))

@@ -452,7 +452,7 @@ def _soft(prefix: str) -> F.Column:
 def value_regression_soft(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected value two months ahead from state-regressor values weighted by Markov
     and boosted horizon probabilities; one row per (test row, model)."""
-    t = forecast_run(spark, source_dir).horizon_table(random_seed=None)
+    t = forecast_run(spark, source_dir).scored_table()
     rows = F.array(
         F.struct(F.lit("markov").alias("model"), _soft("markov_p").alias("expected_value")),
         F.struct(F.lit("boosted").alias("model"), _soft("boosted_p").alias("expected_value")),
@@ -507,46 +507,46 @@ def small_result(out: DataFrame, *cached: DataFrame) -> DataFrame:
     return out.sparkSession.createDataFrame(rows, out.schema)
 
 
-def _pairs_table(run: ForecastRun, **kw) -> DataFrame:
-    return run.horizon_table(**kw).filter(F.col("has_partner"))
+def _pairs_table(run: ForecastRun) -> DataFrame:
+    return run.scored_table().filter(F.col("has_partner"))
 
 
 def horizon_state_report(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
     run = forecast_run(spark, source_dir, settings)
-    t = _pairs_table(run, regressors=False, random_seed=None).persist()
+    t = _pairs_table(run)
     out = None
     for model in ("markov", "boosted"):
         rows = t.withColumnsRenamed(_prob_renames(f"{model}_p")).withColumnRenamed(f"{model}_code", "predicted_code")
         s = ev.classification_scores(rows, digits=5).select("n", "weighted_precision", "weighted_f1", "log_loss")
         s = ev.labelled(s, model=model, horizon=run.settings.horizon)
         out = s if out is None else out.unionByName(s)
-    return small_result(out, t)
+    return out
 
 
 def horizon_value_report(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
     """Value error h periods ahead for {markov, boosted} x {averages, regressors}."""
     run = forecast_run(spark, source_dir, settings)
     avgs = [F.lit(a) for a in run.averages()]
-    t = _pairs_table(run, random_seed=None)
+    t = _pairs_table(run)
     cols = []
     for model in ("markov", "boosted"):
         probs = [F.col(f"{model}_p{k}") for k in range(K)]
         cols.append(value_ops.expected_value(probs, avgs).alias(f"{model}_averages"))
         cols.append(_soft(f"{model}_p").alias(f"{model}_regressors"))
-    t = t.select("actual_value", *cols).persist()
+    t = t.select("actual_value", *cols)
     out = None
     for model in ("markov", "boosted"):
         for mapping in ("averages", "regressors"):
             s = ev.regression_scores(t, forecast=f"{model}_{mapping}", digits=5)
             s = ev.labelled(s, model=model, mapping=mapping)
             out = s if out is None else out.unionByName(s)
-    return small_result(out, t)
+    return out
 
 
 def true_state_value_error(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
     """Value error when the regressor of the state that really occurred is used."""
     run = forecast_run(spark, source_dir, settings)
-    t = _pairs_table(run, boosted_model=False, random_seed=None)
+    t = _pairs_table(run)
     v = F.array(*[F.col(f"v_{s}") for s in STATES])
     t = t.withColumn("forecast", S.pick(v, F.col("actual_code")))
     return ev.regression_scores(t, digits=5)
@@ -556,7 +556,7 @@ def predicted_active_value_error(spark: SparkSession, source_dir: str) -> DataFr
     """State-regressor value error on pairs whose horizon forecast is active, for the
     Markov, boosted and random-state forecasts."""
     run = forecast_run(spark, source_dir)
-    t = _pairs_table(run).persist()
+    t = _pairs_table(run)
     out = None
     for model in ("markov", "boosted", "random"):
         if model == "random":
@@ -565,7 +565,7 @@ def predicted_active_value_error(spark: SparkSession, source_dir: str) -> DataFr
             rows = t.filter(F.col(f"{model}_code") == 0).withColumn("forecast", _soft(f"{model}_p"))
         s = ev.labelled(ev.regression_scores(rows, digits=5), model=model)
         out = s if out is None else out.unionByName(s)
-    return small_result(out, t)
+    return out
 
 
 def boosted_latest_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

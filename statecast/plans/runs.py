@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from statecast.operators import boosted, evaluation as ev, panel as panel_ops, value as value_ops
 from statecast.plans import jobs
 from statecast.plans.forecasting import ForecastRun
-from statecast.plans.workspace import workspace
+from statecast.plans.workspace import panel_key, workspace
 from statecast.settings import FREQUENCIES, FULL_FEATURES, K, REDUCED_FEATURES, STATES, BoostSettings, InvalidFrequency, PanelSettings
 from statecast.sources import panel_files
 from statecast.sources.tables import read_run_configs
@@ -121,17 +121,24 @@ def config_sweep(spark: SparkSession, source_dir: str, parallel: int = 4) -> Dat
     ws = workspace(spark, source_dir)
     ws.canonical_lines()
     configs = read_run_configs(spark, source_dir).orderBy("config_id").collect()
-
-    def score(row):
+    valid = {}
+    for row in configs:
         try:
-            settings = _config_settings(row)
+            valid[row["config_id"]] = _config_settings(row)
         except InvalidFrequency:
+            continue
+
+    def score(row):
+        settings = valid.get(row["config_id"])
+        if settings is None:
             return (row["config_id"], "invalid_freq", None, None, None, None)
         run = ForecastRun(ws, settings)
         r = ev.classification_scores(run.scored_pairs(), digits=5).first()
         return (row["config_id"], "ok", r["n"], r["weighted_precision"], r["weighted_f1"], r["log_loss"])
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
+        # Configurations that differ in the horizon alone share a panel, which is built once.
+        list(pool.map(ws.panel, {panel_key(s): s for s in valid.values()}.values()))
         rows = list(pool.map(score, configs))
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
 
@@ -184,7 +191,7 @@ def ablation_run(spark: SparkSession, source_dir: str) -> DataFrame:
     reduced = reduced.filter(F.col("boosted_code") == 0).withColumn(
         "forecast", value_ops.expected_value([F.col(f"boosted_p{k}") for k in range(K)], [F.col(f"v_{s}") for s in STATES])
     )
-    rnd = run.horizon_table(boosted_model=False).filter(F.col("has_partner") & (F.col("random_code") == 0))
+    rnd = run.scored_table().filter(F.col("has_partner") & (F.col("random_code") == 0))
     rnd = rnd.withColumn("forecast", F.col("v_active"))
     direct = jobs.direct_value_forecast(spark, source_dir).withColumnRenamed("target", "actual_value")
 

@@ -40,6 +40,11 @@ def settings_key(settings) -> str:
     return hashlib.sha1(repr(sorted(asdict(settings).items())).encode()).hexdigest()[:10]
 
 
+def panel_key(settings: PanelSettings) -> str:
+    """Key of all settings that a panel depends on: forecasts with other horizons share it."""
+    return settings_key(settings.with_(horizon=1))
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
@@ -115,16 +120,16 @@ class Workspace:
         return panel_ops.temporal_split(labelled, settings.train_ratio)
 
     def write_panel(self, settings: PanelSettings = PanelSettings()) -> DataFrame:
-        p = self.path("panel", settings_key(settings))
+        p = self.path("panel", panel_key(settings))
         out = storage.overwrite_table(self.compute_panel(settings).sortWithinPartitions("entity_id", "period_start"), p)
-        self._memo[("panel", settings)] = out
+        self._memo[("panel", panel_key(settings))] = out
         return out
 
     def panel(self, settings: PanelSettings = PanelSettings()) -> DataFrame:
         """The stored panel for these settings (written on first use), with ``is_train``."""
-        k = ("panel", settings)
+        k = ("panel", panel_key(settings))
         if k not in self._memo:
-            p = self.path("panel", settings_key(settings))
+            p = self.path("panel", panel_key(settings))
             if storage.table_exists(self.spark, p):
                 self._memo[k] = storage.read_table(self.spark, p)
             else:

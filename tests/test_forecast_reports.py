@@ -5,8 +5,13 @@ import os
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from statecast.operators import boosted
 from statecast.plans import jobs, runs
-from statecast.settings import STATES
+from statecast.plans.forecasting import ForecastRun
+from statecast.plans.workspace import workspace
+from statecast.settings import FREQUENCIES, STATES, PanelSettings
 
 KEY = ["entity_id", "period_start"]
 PROBS = [f"p_{s}" for s in STATES]
@@ -114,3 +119,70 @@ def test_ablation_scores_the_direct_forecasts(spark, source):
     direct = jobs.direct_value_forecast(spark, source).toPandas()
     assert arms.keys() == {"reduced_features", "random_state", "direct"}
     _agrees(arms["direct"], _errors(direct.target, direct.forecast))
+
+
+def test_latest_forecast_of_the_boosted_models(spark, source, forecasts):
+    found = jobs.boosted_latest_forecast(spark, source).toPandas()
+    rows = forecasts["boosted"]
+    latest = rows[rows.period_start == rows.period_start.max()]
+    both = found.merge(latest.assign(soft=_soft(latest)), on=KEY)
+    assert len(both) == len(found) == len(latest) > 0
+    assert both.expected_value.to_numpy() == pytest.approx(both.soft.to_numpy())
+
+
+def test_any_next_state_model_can_be_rolled_out(spark, source):
+    run = jobs.forecast_run(spark, source)
+    matrix = run.matrix()
+
+    def score(df, state, prefix):
+        row = F.element_at(F.array(*[F.array(*map(F.lit, r)) for r in matrix]), state + 1)
+        return df.withColumns({f"{prefix}{k}": row[k] for k in range(3)})
+
+    rows = run.test.select(*KEY, "state_code")
+    found = boosted.roll_out(score, rows, 3).toPandas().merge(run.markov_horizon(3).toPandas(), on=KEY, suffixes=("", "_markov"))
+    assert len(found) == rows.count()
+    for p in PROBS:
+        assert found[p].to_numpy() == pytest.approx(found[f"{p}_markov"].to_numpy())
+
+
+def test_sweep_scores_each_configuration(spark, source):
+    configs = {r.config_id: r for r in spark.read.parquet(f"{source}/run_configs.parquet").collect()}
+    found = runs.config_sweep(spark, source).collect()
+    assert {r.config_id for r in found} == configs.keys()
+    for row in found:
+        config = configs[row.config_id].asDict()
+        del config["config_id"]
+        assert row.status == ("ok" if config["freq"] in FREQUENCIES else "invalid_freq")
+        if row.status == "ok":
+            pairs = ForecastRun(workspace(spark, source), PanelSettings(**config)).scored_pairs().toPandas()
+            if len(pairs):
+                _agrees(row, _classes(pairs, "actual_code"))
+            else:  # a horizon beyond the test periods has nothing to score
+                assert (row.n, row.weighted_precision, row.weighted_f1, row.log_loss) == (0, None, None, None)
+
+
+def test_state_mix_at_each_period_length(spark, source):
+    found = {(r.freq, r.state): r for r in runs.frequency_comparison(spark, source).collect()}
+    assert len(found) == len(FREQUENCIES) * len(STATES)
+    for freq in FREQUENCIES:
+        panel = workspace(spark, source).panel(PanelSettings(freq=freq)).select(*KEY, "state").toPandas()
+        for state in STATES:
+            row, n = found[freq, state], int((panel.state == state).sum())
+            assert (row.customers, row.periods, row.rows) == (panel.entity_id.nunique(), panel.period_start.nunique(), n)
+            assert row.share == pytest.approx(n / len(panel))
+
+
+def test_walkthrough_scores_the_exported_panel(spark, source):
+    found = {(r.report, r.model, r.metric): r for r in runs.prepared_panel_forecast(spark, source).collect()}
+    pairs = jobs.forecast_run(spark, source).scored_pairs(3).toPandas()
+    row = found["horizon_state", "markov", "accuracy"]
+    assert row.n == len(pairs) and row.value == pytest.approx((pairs.predicted_code == pairs.actual_code).mean(), abs=1e-4)
+    row = found["horizon_value", "markov/averages", "mae"]
+    assert row.value == pytest.approx((pairs.expected_value - pairs.actual_value).abs().mean(), abs=1e-4)
+
+
+def test_approximate_trim_is_near_the_exact_quantile(spark, source):
+    values = np.sort(jobs.clean_workbook_lines(spark, source).toPandas().line_value.to_numpy(float))
+    found = jobs.approx_outlier_trim(spark, source).first()
+    assert found.kept == (values <= found.threshold).sum() and found.kept + found.dropped == len(values)
+    assert abs(np.searchsorted(values, found.threshold) - 0.975 * len(values)) <= 2 + len(values) / 1000
