@@ -258,7 +258,7 @@ def boosted_horizon_confusion(spark: SparkSession, source_dir: str, settings: Pa
     """Confusion of the boosted model's most likely state h periods ahead (rolled out
     from its fitted next-state trees) against the state that actually occurred then, on
     test pairs: counts and row percentages."""
-    t = _pairs_table(forecast_run(spark, source_dir, settings), regressors=False, random_seed=None)
+    t = _pairs_table(forecast_run(spark, source_dir, settings))
     return ev.confusion_matrix(t, actual="actual_code", predicted="boosted_code")
 
 
@@ -288,7 +288,7 @@ def state_mix_drift_boosted(spark: SparkSession, source_dir: str, settings: Pane
     ahead and among the states that actually occurred, over the same test pairs, with
     each forecast's Jensen-Shannon divergence from the actual mix (null on the actual
     rows)."""
-    t = _pairs_table(forecast_run(spark, source_dir, settings), regressors=False, random_seed=None)
+    t = _pairs_table(forecast_run(spark, source_dir, settings))
     mix = ev.state_mix(t, {"markov": "markov_code", "boosted": "boosted_code", "actual": "actual_code"}).persist()
     js = ev.js_divergence(mix, "markov", "actual").select(F.lit("markov").alias("source"), "js").unionByName(
         ev.js_divergence(mix, "boosted", "actual").select(F.lit("boosted").alias("source"), "js")

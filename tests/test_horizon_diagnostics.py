@@ -20,7 +20,7 @@ def source(data_dir):
 @pytest.fixture(scope="module")
 def pairs(spark, source):
     run = jobs.forecast_run(spark, source)
-    return jobs._pairs_table(run, regressors=False, random_seed=None).select("actual_code", "markov_code", "boosted_code").cache()
+    return jobs._pairs_table(run).select("actual_code", "markov_code", "boosted_code").cache()
 
 
 def test_boosted_horizon_confusion_counts_every_pair_once(spark, source, pairs):
@@ -81,7 +81,7 @@ def test_weekly_run_reports_weekly_scores(spark, source):
     assert {r["report"] for r in w} == {r["report"] for r in monthly.collect()}
     js = [r["value"] for r in w if r["report"] == "js_divergence"]
     assert js == [pytest.approx(jobs.js_divergence(spark, source, runs.WEEKLY).collect()[0]["js"])]
-    weekly_pairs = jobs._pairs_table(jobs.forecast_run(spark, source, runs.WEEKLY), boosted_model=False, regressors=False, random_seed=None)
+    weekly_pairs = jobs.forecast_run(spark, source, runs.WEEKLY).horizon_table(boosted_model=False, regressors=False, random_seed=None).filter("has_partner")
     n = weekly_pairs.count()
     assert {r["n"] for r in w if r["report"] in ("horizon_state", "horizon_value", "true_state_value")} == {n}
 
@@ -94,7 +94,7 @@ def test_markov_frequency_report_matches_direct_scores(spark, source):
         assert rows["M"][col] == pytest.approx(sweep[col])
     for freq, r in rows.items():
         run = jobs.forecast_run(spark, source, runs.MONTHLY.with_(freq=freq))
-        t = jobs._pairs_table(run, boosted_model=False, regressors=False, random_seed=None)
+        t = run.horizon_table(boosted_model=False, regressors=False, random_seed=None).filter("has_partner")
         pd = t.select(*[f"markov_p{k}" for k in range(K)], "actual_value").toPandas()
         assert r["n"] == len(pd)
         forecast = sum(pd[f"markov_p{k}"] * a for k, a in enumerate(run.averages()))
