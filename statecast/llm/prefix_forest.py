@@ -163,7 +163,10 @@ def fit_ascent(distinct: DataFrame, planes: Planes, n_rows: int, k: int, recall:
     place = F.row_number().over(Window.partitionBy("q").orderBy("x.near"))  # the first is the query itself
     true = pairs.withColumn("place", place).filter(F.col("place").between(2, k + 1)).select("q", "x.longest").toPandas()
     met_from = met[:, ::-1].cumsum(axis=1)[:, ::-1]  # rows that share at least so many bits, in any tree
-    for enough in np.unique(np.geomspace(k + 1, max(k + 2, n_rows * planes.normals.shape[1] // BITS), 200).astype(int)):
+    trees = planes.normals.shape[1] // BITS
+    # A row can be met once in each tree, the query itself too; more than k times that is k others.
+    least = k * trees + 1
+    for enough in np.unique(np.geomspace(least, max(least + 1, n_rows * trees), 200).astype(int)):
         level = (met_from >= enough).sum(axis=1) - 1
         if (true["longest"].to_numpy() >= level[true["q"].to_numpy()]).mean() >= recall:
             break
@@ -198,7 +201,10 @@ def _subtrees(distinct: DataFrame, planes: Planes, top: int) -> DataFrame:
 
 
 def _search(distinct: DataFrame, strings: DataFrame, planes: Planes, enough: int, top: int, k: int) -> DataFrame:
-    """The nearest rows that each query meets in each sorted array."""
+    """The nearest rows that each query meets in each sorted array.
+
+    Queries that do not meet enough rows within their subtrees ascend further, over whole subtrees.
+    """
     keys = ["tree", "prefix", "array"]
     held = strings.withColumn("array", F.pmod(F.xxhash64("id"), F.col("arrays")).cast("int"))
     asked = strings.filter("asks").withColumn("array", F.explode(F.sequence(F.lit(0), F.col("arrays") - 1)))
@@ -221,15 +227,21 @@ def _search(distinct: DataFrame, strings: DataFrame, planes: Planes, enough: int
 
     counted = held.select(*keys, "string").groupBy(keys).cogroup(asked.groupBy(asked_keys))
     met = counted.applyInArrow(count, "query long, met array<long>")
-    # The deepest level at which all trees together hold enough rows; else the top of the subtrees.
-    levels = (
+    # The deepest level at which all trees together hold enough rows; null if that lies above the subtrees.
+    reached = F.max(F.when(F.col("n") >= enough, F.col("up"))) + top
+    levels = stage_table(
         met.select("query", F.posexplode("met").alias("up", "n"))
         .groupBy("query", "up")
         .agg(F.sum("n").alias("n"))
         .groupBy("query")
-        .agg(F.coalesce(F.max(F.when(F.col("n") >= enough, F.col("up"))), F.lit(0)).alias("up"))
-        .select("query", (F.col("up") + top).alias("bits"))
+        .agg((reached if top else F.coalesce(reached, F.lit(0))).alias("bits")),
+        "levels",
     )
+    asking = asked.join(levels.filter("bits is not null"), "query")
+    if top:
+        lone = strings.filter("asks").withColumnRenamed("id", "query").join(levels.filter("bits is null"), "query")
+        further = _ascend_further(lone.select("query", "string", "tree", "prefix"), strings, enough, top)
+        asking = asking.unionByName(further.select(*asking.columns))
     vectors = distinct.select("id", "embedding")
 
     def nearest(rows: pa.Table, queries: pa.Table) -> pa.Table:
@@ -252,13 +264,42 @@ def _search(distinct: DataFrame, strings: DataFrame, planes: Planes, enough: int
         return pa.table({c: np.concatenate([np.zeros(0, none[c]), *x]) for c, x in near.items()})
 
     rows = held.select(*keys, "id", "string").join(vectors, "id")
-    asking = asked.join(levels, "query").join(
+    asking = asking.join(
         vectors.select(F.col("id").alias("query"), F.col("embedding").alias("vector")), "query"
     )
     hits = rows.groupBy(keys).cogroup(asking.groupBy(asked_keys)).applyInArrow(nearest, "query long, id long, score double")
     return hits.distinct()
 
 
+def _ascend_further(lone: DataFrame, strings: DataFrame, enough: int, top: int) -> DataFrame:
+    """The arrays of all subtrees in which ``lone`` queries meet enough rows, over prefixes shorter than ``top``."""
+
+    def upward(table: DataFrame) -> DataFrame:
+        table = table.withColumn("bits", F.explode(F.sequence(F.lit(0), F.lit(top - 1))))
+        return table.withColumn("shorter", F.expr(f"prefix div shiftleft(1, {top} - bits)"))
+
+    keys = ["tree", "bits", "shorter"]
+    subtrees = strings.groupBy("tree", "prefix").agg(F.count("*").alias("n"), F.first("arrays").alias("arrays"))
+    subtrees = upward(subtrees)
+    rows = subtrees.groupBy(keys).agg(F.sum("n").alias("n"))
+    above = upward(lone).drop("prefix")
+    levels = (
+        above.join(rows, keys)
+        .groupBy("query", "bits")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("query")
+        .agg(F.coalesce(F.max(F.when(F.col("n") >= enough, F.col("bits"))), F.lit(0)).alias("bits"))
+    )
+    return above.join(levels, ["query", "bits"]).join(subtrees, keys).select(
+        F.col("tree").alias("asked_tree"),
+        F.col("prefix").alias("asked_prefix"),
+        F.explode(F.sequence(F.lit(0), F.col("arrays") - 1)).alias("asked_array"),
+        "query",
+        F.col("string").alias("wanted"),
+        "bits",
+    )
+
+
 def _prefix_range(array: np.ndarray, wanted: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the strings that share ``bits`` leading bits with each wanted one lie in a sorted array."""
     if bits == 0:

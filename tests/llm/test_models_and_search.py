@@ -30,6 +30,22 @@ def test_neighbours(spark):
     assert hits >= 54 and {r.query_id for r in found} == set(range(0, 600, 100))
 
 
+def test_lone_queries_find_all_their_neighbours(spark):
+    rng = np.random.default_rng(1)
+    at = np.arange(3000)
+    # Two dense groups, with the queries at their outer ends, and two queries far from both.
+    place = np.where(at % 5 == 0, 2, 1) * np.where(at % 2 == 0, 1, -1)
+    values = place[:, None] * rng.normal(size=16) + 0.01 * rng.normal(size=(3000, 16))
+    values[[5, 1005]] = 50 * rng.normal(size=(2, 16))
+    values = values.astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(values)]
+    found = prefix_forest.nearest_neighbours(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id % 5 = 0"
+    ).collect()
+    mine = {q: {r.vec_id for r in found if r.query_id == q} for q in range(0, 3000, 5)}
+    assert {len(ids) for ids in mine.values()} == {10}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     plain = ["river", "stone", "lamp", "market", "walks", "green", "paper", "seven"]
