@@ -167,8 +167,11 @@ def add_quality(docs: DataFrame) -> DataFrame:
     known = {tuple(p): g for p, g in zip(patterns.tolist(), good, strict=True)}
 
     n = max(1, int(counted["n"].sum()))
-    picked = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < min(1.0, 2 * SAMPLE_ROWS / n) * (1 << 20)
-    sample = texts.filter(picked).limit(SAMPLE_ROWS).toArrow()["text"].combine_chunks()
+    # Rows are picked by a hash of id and text: from the whole table, the same in each run, and copies one by one.
+    by_hash = F.xxhash64("doc_id", "text")
+    picked = F.pmod(by_hash, F.lit(1 << 20)) < min(1.0, 2 * SAMPLE_ROWS / n) * (1 << 20)
+    first = docs.select("doc_id", "text").filter(picked).orderBy(by_hash, "doc_id", "text").limit(SAMPLE_ROWS)
+    sample = first.toArrow()["text"].combine_chunks()
     shares, labels = [np.zeros((0, BUCKETS), np.float32)], [np.zeros(0)]
     for block in blocks(pa.RecordBatch.from_arrays([pa.array(sample)], names=["text"])):
         votes, forms, bounds = measure(block.column("text"))

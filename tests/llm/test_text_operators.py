@@ -163,6 +163,18 @@ def test_quality_finds_junk_without_labels(spark):
     assert len(wrong) <= 8 and not wrong & {900, 901}
 
 
+def test_quality_learns_from_the_whole_table(spark):
+    rng = random.Random(5)
+    prose = lambda n: " ".join(rng.choice(["river", "stone", "the", "lamp,", "market.", "old", "walks"]) for _ in range(n))
+    # Made up for the test: one kind of junk in the first half of the table, another in the last rows.
+    texts = [(i, prose(30).upper() if i % 10 == 0 else prose(30)) for i in range(9000)]
+    texts += [(i, prose(30).replace(" ", "%%% ")) for i in range(9000, 10000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    marked = quality.add_quality(docs)
+    assert marked.filter("doc_id >= 9000 and good").count() <= 20
+    assert marked.filter("doc_id < 9000 and doc_id % 10 > 0 and not good").count() <= 20
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, old_shard int")
     results = [
