@@ -3,8 +3,8 @@
 Documents are counted in blocks of fixed number: by old shard and text hash, so that equal texts
 share a block. A minimum-cost flow from the old shards' sizes to the new ones' capacities says
 how many bytes go where; staying costs nothing. Whole blocks are then dealt out to follow the
-flow. Blocks are dealt out in parts, largest first, only while the shards would otherwise be uneven,
-as with very many copies of one text.
+flow. Blocks are cut into parts, largest first, only while the shards would otherwise be uneven. The parts keep
+equal texts together too, except for a text whose copies are themselves too large: those are dealt out by id.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from statecast.storage import stage_table
 
-#: Blocks of each old shard, and parts of each block.
+#: Blocks of each old shard, and parts of each block or of a text's copies.
 BLOCKS, PARTS = 256, 64
 
 #: Share of a shard by which its size may miss the mean before more blocks are dealt out in parts.
@@ -96,19 +96,28 @@ def reshard(docs: DataFrame, n_old: int, n_new: int) -> DataFrame:
     Returns the columns of ``docs`` as read from the new files, with ``size`` (UTF-8 bytes of the text
     and 1), ``shard`` and ``slot``, the place within the shard. Shards that gain and lose nothing
     keep their files: their rows are read from ``docs``. Equal texts of one old shard stay together unless
-    the new shards could not be even then. A null text is empty; rows with equal or
+    they are so large that the new shards could not be even then. A null text is empty; rows with equal or
     null ``doc_id`` are moved one by one; an empty table stays empty. Columns of ``docs`` called
     ``size``, ``shard`` or ``slot`` are replaced.
     """
     spark = docs.sparkSession
-    block = F.pmod(F.xxhash64(F.coalesce("text", F.lit("")), F.lit("block")), F.lit(BLOCKS)).cast("int")
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).cast("int")
+    text = F.coalesce("text", F.lit(""))
+    block = F.pmod(F.xxhash64(text, F.lit("block")), F.lit(BLOCKS)).cast("int")
+    part = F.pmod(F.xxhash64(text, F.lit("part")), F.lit(PARTS)).cast("int")
+    copy = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).cast("int")
     plain = docs.drop("size", "shard", "slot")
     sized = plain.withColumns(
-        {"size": F.octet_length(F.coalesce("text", F.lit(""))).cast("long") + 1, "_block": block, "_part": part}
+        {"size": F.octet_length(text).cast("long") + 1, "_block": block, "_part": part, "_text": F.xxhash64(text)}
     )
-    keys = ["old_shard", "_block", "_part"]
-    # At most n_old * BLOCKS * PARTS rows, whatever the size of the table.
+    # Copies are dealt out when they exceed a limit that stays above a 128th of a shard; no more texts than these can.
+    copied = sized.groupBy("_text").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).filter("n > 1")
+    large = [r["_text"] for r in copied.orderBy(F.desc("bytes"), "_text").limit(128 * n_new).collect()]
+    is_large = F.col("_text").isin(large)
+    sized = sized.withColumns(
+        {"_text": F.when(is_large, F.col("_text")).otherwise(0), "_copy": F.when(is_large, copy).otherwise(0)}
+    )
+    keys = ["old_shard", "_block", "_part", "_text", "_copy"]
+    # At most (n_old * BLOCKS + n_old * 128 * n_new) * PARTS rows, whatever the size of the table.
     cells = sized.groupBy(keys).agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).toPandas()
     cells = cells.sort_values(keys, ignore_index=True)
     supply = cells.groupby("old_shard")["bytes"].sum().reindex(range(n_old), fill_value=0).to_numpy()
@@ -118,24 +127,29 @@ def reshard(docs: DataFrame, n_old: int, n_new: int) -> DataFrame:
     flow = cheapest_flow(supply, capacity, moving)
 
     whole = cells.groupby(["old_shard", "_block"])["bytes"].transform("sum")
+    copies = cells.groupby(keys[:-1])["bytes"].transform("sum").where(cells["_text"] != 0, 0)
+    unit = ["old_shard", "_block", "in_part", "in_text", "in_copy"]
     share = total // n_new
     limit = share
     while True:
-        cells["unit"] = np.where(whole > max(1, limit), cells["_part"], -1)
-        units = cells.groupby(["old_shard", "_block", "unit"], as_index=False)["bytes"].sum()
+        cut = whole > max(1, limit)
+        cells["in_part"] = np.where(cut, cells["_part"], -1)
+        cells["in_text"] = np.where(cut, cells["_text"], 0)
+        cells["in_copy"] = np.where(copies > max(1, limit), cells["_copy"], -1)
+        units = cells.groupby(unit, as_index=False)["bytes"].sum()
         units["shard"] = deal_blocks(units["old_shard"].to_numpy(), units["bytes"].to_numpy(), flow)
         filled = np.bincount(units["shard"], weights=units["bytes"], minlength=n_new)
         if np.abs(filled - capacity).max(initial=0) <= share * UNEVEN or limit <= share // 50:
             break
         limit //= 2
-    cells = cells.merge(units.drop(columns="bytes"), on=["old_shard", "_block", "unit"])
+    cells = cells.merge(units.drop(columns="bytes"), on=unit)
     cells["before"] = cells.groupby("shard")["n"].cumsum() - cells["n"]
     moved = cells[cells["old_shard"] != cells["shard"]]
     affected = sorted({*moved["old_shard"], *moved["shard"]} & {*range(n_new)})
 
     plan = spark.createDataFrame(
         [tuple(map(int, row)) for row in cells[[*keys, "shard", "before"]].to_numpy()],
-        "old_shard int, _block int, _part int, shard int, before long",
+        "old_shard int, _block int, _part int, _text long, _copy int, shard int, before long",
     )
     place = F.row_number().over(Window.partitionBy(keys).orderBy("doc_id", "size"))
     placed = (

@@ -144,6 +144,17 @@ def test_equal_texts_share_a_shard(spark):
     assert len(sizes) == 4 and max(sizes) < 1.02 * min(sizes)
 
 
+def test_small_groups_stay_together_beside_a_large_one(spark):
+    texts = [(i, f"text number {i // 2} of all") for i in range(12000)]
+    texts += [(20000 + i, "many copies of this text " * 4) for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("old_shard", F.lit(0))
+    placed = resharding.reshard(docs, 1, 4)
+    torn = placed.filter("doc_id < 20000").groupBy("text").agg(F.countDistinct("shard").alias("n")).filter("n > 1")
+    assert torn.count() == 0 and placed.count() == len(texts)
+    sizes = [r["sum(size)"] for r in placed.groupBy("shard").sum("size").collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.03 * min(sizes)
+
+
 def test_flow_moves_the_least():
     moving = 1.0 - np.eye(3, 4)
     flow = resharding.cheapest_flow(np.array([10, 2, 8]), np.array([5, 5, 5, 5]), moving)
