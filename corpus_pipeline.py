@@ -38,10 +38,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group linked by five-word shingles that agree to four fifths.
 
-    Documents without id stay.
+    The one with the smallest id stays. Rows that share an id or have none are told apart by their text.
     """
-    dropped = link_similar(docs, size=5, percent=80).filter("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("_row", key)
+    links = link_similar(keyed.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
+    dropped = links.filter("doc_id != component_id").select(F.col("doc_id").alias("_row"))
+    return keyed.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from statecast.llm import bpe_codec, content_sort, jaccard_join, packing, quality, resharding, substring_dedup, token_files
 
 WORDS = "the of and Über river <|endoftext|> stone, lamp 42 grün don't \U0001f600 it's market. old".split()
@@ -155,6 +156,14 @@ def test_small_groups_stay_together_beside_a_large_one(spark):
     assert len(sizes) == 4 and max(sizes) < 1.03 * min(sizes)
 
 
+def test_near_copies_are_dropped_row_by_row(spark):
+    first, second, third = (" ".join(f"{kind}{i}" for i in range(60)) for kind in "abc")
+    rows = [(1, first), (2, first + " x"), (2, second), (None, first + " y"), (5, third), (5, third + " z"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text[:2]) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [(1, "a0"), (2, "b0"), (5, "c0"), (None, "al")]
+
+
 def test_flow_moves_the_least():
     moving = 1.0 - np.eye(3, 4)
     flow = resharding.cheapest_flow(np.array([10, 2, 8]), np.array([5, 5, 5, 5]), moving)
