@@ -134,7 +134,8 @@ def _draw(rows: DataFrame, plan: DataFrame) -> DataFrame:
     )
     whole = parts.groupBy(F.col("source").alias("whole")).agg(F.sum("part_size").alias("all"))
     drawn = F.coalesce(F.col("next.upto") - F.col("next.size"), "all", F.lit(0))
-    below = F.coalesce("next.key", F.lit(float("inf")))
+    # Once a target is met, not even empty documents are drawn.
+    below = F.when(F.col("rest") > 0, F.coalesce("next.key", F.lit(float("inf")))).otherwise(0.0)
     draw = F.struct(F.floor("rest").alias("longest"), below.alias("below"))
     return (
         plan.join(first_over, F.col("source").eqNullSafe(F.col("over")), "left")
