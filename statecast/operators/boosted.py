@@ -14,11 +14,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,18 +24,10 @@ from pyspark.sql import functions as F
 
 from statecast.functions import states as S
 from statecast.operators.evaluation import clipped_neg_log
-from statecast.operators.markov import one_hot_array, propagate
+from statecast.operators.next_state import NextStateModel, assemble
 from statecast.settings import K, STATES, BoostSettings
 
 
-def assemble(df: DataFrame, inputs: list[Column], out: str) -> DataFrame:
-    """Add a dense feature vector column built from the given double expressions."""
-    names = [f"_{out}_{i}" for i in range(len(inputs))]
-    tmp = df.select("*", *[c.cast("double").alias(n) for c, n in zip(inputs, names)])
-    va = VectorAssembler(inputCols=names, outputCol=out, handleInvalid="keep")
-    return va.transform(tmp).drop(*names)
-
-
 def _positive_prob(model, df: DataFrame, features: str, out: str) -> DataFrame:
     """Probability of the positive class from a binary classifier, as a double column."""
     tag = out
@@ -82,43 +72,7 @@ def with_class_weights(df: DataFrame, label: str, weights: list[float], out: str
     return df.withColumn(out, F.element_at(lookup, F.col(label) + 1))
 
 
-def _normalised(prefix: str) -> Column:
-    s = [F.col(f"{prefix}{k}") for k in range(K)]
-    total = s[0] + s[1] + s[2]
-    return F.array(*[F.when(total > 0, x / total).otherwise(F.lit(0.0)) for x in s])
-
-
-def roll_out(
-    score: Callable[[DataFrame, Column, str], DataFrame],
-    df: DataFrame,
-    h: int,
-    state_col: str = "state_code",
-    renormalise: bool = True,
-) -> DataFrame:
-    """Distribution of the state ``h`` steps ahead under any next-state model.
-
-    ``score(df, state, prefix)`` adds columns ``{prefix}0`` to ``{prefix}2``: how likely each next state is for
-    the row if its state were ``state``. Starts one-hot at the row's state and applies p <- p M(x) ``h`` times,
-    features fixed; row k of M(x) is the model's output with the state forced to k. Renormalised
-    once at the end unless ``renormalise`` is off.
-    """
-    out = df
-    for k in range(K):
-        out = score(out, F.lit(k), f"_m{k}_")
-    m = F.array(*[_normalised(f"_m{k}_") for k in range(K)])
-    p = propagate(one_hot_array(F.col(state_col)), m, h)
-    if renormalise:
-        total = F.aggregate(p, F.lit(0.0), lambda a, x: a + x)
-        p = F.transform(p, lambda x: F.when(total > 0, x / total).otherwise(x))
-    drop = [f"_m{k}_{j}" for k in range(K) for j in range(K)]
-    return (
-        out.withColumn("_p", p)
-        .select("*", *S.prob_columns(F.col("_p")), S.argmax_array(F.col("_p")).alias("predicted_code"))
-        .drop("_p", *drop)
-    )
-
-
-class TransitionModel:
+class TransitionModel(NextStateModel):
     """K one-vs-rest boosted classifiers of the next state from (state code, features)."""
 
     def __init__(self, models: list, features: tuple[str, ...], train_rows: list[int]):
@@ -144,20 +98,6 @@ class TransitionModel:
                 out = _positive_prob(m, out, fcol, f"{prefix}{k}")
         return out.drop(fcol)
 
-    def next_state(self, df: DataFrame, state_col: str = "state_code") -> DataFrame:
-        """One-step probabilities p_active, p_dormant, p_inactive and predicted_code."""
-        scored = self.raw_scores(df, F.col(state_col), "_s")
-        p = _normalised("_s")
-        return (
-            scored.withColumn("_p", p)
-            .select("*", *S.prob_columns(F.col("_p")), S.argmax_array(F.col("_p")).alias("predicted_code"))
-            .drop("_p", *[f"_s{k}" for k in range(K)])
-        )
-
-    def horizon(self, df: DataFrame, h: int, state_col: str = "state_code", renormalise: bool = True) -> DataFrame:
-        """Distribution ``h`` steps ahead (see :func:`roll_out`)."""
-        return roll_out(self.raw_scores, df, h, state_col, renormalise)
-
     def save(self, path: str, spark: SparkSession) -> None:
         for k, m in enumerate(self.models):
             if m is not None:

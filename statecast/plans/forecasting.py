@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from statecast import storage
 from statecast.operators import boosted, horizon as horizon_ops, markov, panel as panel_ops, value as value_ops
+from statecast.operators.next_state import NextStateModel
 from statecast.plans.workspace import Workspace, panel_key, settings_key
 from statecast.settings import FULL_FEATURES, REDUCED_FEATURES, BoostSettings, PanelSettings
 
@@ -38,10 +39,13 @@ class ForecastRun:
         panel: DataFrame | None = None,
         tag: str = "built",
         value_col: str = "value",
+        matrix: markov.Matrix | None = None,
+        next_state_model: NextStateModel | None = None,
     ):
         """``panel`` replaces the workspace's panel (e.g. a loaded export); it must carry
-        ``is_train``. ``tag`` keeps models fitted on such a panel apart. ``value_col`` is the panel column that state averages are
-        taken of."""
+        ``is_train``. ``tag`` keeps models fitted on such a panel apart. ``value_col`` is the panel column that state
+        averages are taken of. ``matrix`` and ``next_state_model`` are used in place of the Markov matrix and the boosted
+        transition model, which are then not fitted."""
         self.ws = ws
         self.spark = ws.spark
         self.settings = settings
@@ -49,7 +53,8 @@ class ForecastRun:
         self._panel = panel
         self.tag = tag
         self.value_col = value_col
-        self._memo: dict = {}
+        self.next_state_model = next_state_model
+        self._memo: dict = {} if matrix is None else {"matrix": matrix}
 
     def _m(self, key, fn):
         if key not in self._memo:
@@ -131,7 +136,10 @@ class ForecastRun:
     def _model_path(self, name: str, features) -> str:
         return self.ws.path("models", self.tag, panel_key(self.settings), settings_key(self.boost), name, "-".join(features))
 
-    def transition_model(self, features=FULL_FEATURES) -> boosted.TransitionModel:
+    def transition_model(self, features=FULL_FEATURES) -> NextStateModel:
+        if self.next_state_model is not None:
+            return self.next_state_model
+
         def load_or_fit():
             path = self._model_path("transitions", features)
             if storage.table_exists(self.spark, path):
@@ -243,6 +251,12 @@ class ForecastRun:
             out = out.withColumn("random_code", baselines.random_code(self.state_rows(), random_seed))
         return out.withColumn("horizon", F.lit(h))
 
+    def state_table(self) -> DataFrame:
+        """The horizon table with the state forecasts alone, scored once and stored; the state reports share it."""
+        return self._m("states", lambda: storage.stage_table(self.horizon_table(regressors=False), "scored-states"))
+
     def scored_table(self) -> DataFrame:
-        """The horizon table with all forecasts, scored once and stored; the reports of a run share it."""
-        return self._m("scored", lambda: storage.stage_table(self.horizon_table(), "scored"))
+        """The state table with each state's value; the value reports share it."""
+        return self._m(
+            "scored", lambda: storage.stage_table(self.value_regressors().predict(self.state_table()), "scored-values")
+        )

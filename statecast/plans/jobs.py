@@ -258,7 +258,7 @@ def boosted_horizon_confusion(spark: SparkSession, source_dir: str, settings: Pa
     """Confusion of the boosted model's most likely state h periods ahead (rolled out
     from its fitted next-state trees) against the state that actually occurred then, on
     test pairs: counts and row percentages."""
-    t = _pairs_table(forecast_run(spark, source_dir, settings))
+    t = _state_pairs(forecast_run(spark, source_dir, settings))
     return ev.confusion_matrix(t, actual="actual_code", predicted="boosted_code")
 
 
@@ -269,9 +269,8 @@ def markov_horizon_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def markov_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
     pairs = forecast_run(spark, source_dir).scored_pairs()
-    soft = ev.labelled(ev.regression_scores(pairs, forecast="expected_value", digits=5), method="soft")
-    hard = ev.labelled(ev.regression_scores(pairs, forecast="value_hard", digits=5), method="hard")
-    return soft.unionByName(hard)
+    forecasts = {("soft",): F.col("expected_value"), ("hard",): F.col("value_hard")}
+    return ev.compare_forecasts(pairs, ("method",), forecasts, digits=5)
 
 
 def state_mix_drift(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
@@ -288,7 +287,7 @@ def state_mix_drift_boosted(spark: SparkSession, source_dir: str, settings: Pane
     ahead and among the states that actually occurred, over the same test pairs, with
     each forecast's Jensen-Shannon divergence from the actual mix (null on the actual
     rows)."""
-    t = _pairs_table(forecast_run(spark, source_dir, settings))
+    t = _state_pairs(forecast_run(spark, source_dir, settings))
     mix = ev.state_mix(t, {"markov": "markov_code", "boosted": "boosted_code", "actual": "actual_code"}).persist()
     js = ev.js_divergence(mix, "markov", "actual").select(F.lit("markov").alias("source"), "js").unionByName(
         ev.js_divergence(mix, "boosted", "actual").select(F.lit("boosted").alias("source"), "js")
@@ -316,15 +315,16 @@ def horizon_sweep(spark: SparkSession, source_dir: str, horizons: int = 12) -> D
     )
 
 
+#: Scores by which horizons, period lengths and rules are compared.
+SWEEP_SCORES = ("n", "weighted_f1", "log_loss", "mae", "rmse", "r2")
+
+
 def horizon_report_sweep(spark: SparkSession, source_dir: str, horizons=(2, 3, 4)) -> DataFrame:
     """Markov state and state-average value scores at several horizons."""
     run = forecast_run(spark, source_dir)
     parts = []
     for h in horizons:
-        pairs = run.scored_pairs(h)
-        cls = ev.classification_scores(pairs, digits=5).select("n", "weighted_f1", "log_loss")
-        reg = ev.regression_scores(pairs, forecast="expected_value", digits=5).select("mae", "rmse", "r2")
-        parts.append(cls.crossJoin(reg).select(F.lit(h).alias("horizon"), "*"))
+        parts.append(ev.forecast_scores(run.scored_pairs(h), digits=5).select(F.lit(h).alias("horizon"), *SWEEP_SCORES))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -507,13 +507,19 @@ def small_result(out: DataFrame, *cached: DataFrame) -> DataFrame:
     return out.sparkSession.createDataFrame(rows, out.schema)
 
 
-def _pairs_table(run: ForecastRun) -> DataFrame:
+def _state_pairs(run: ForecastRun) -> DataFrame:
+    """Test pairs with every state forecast; no value model is needed for them."""
+    return run.state_table().filter(F.col("has_partner"))
+
+
+def _value_pairs(run: ForecastRun) -> DataFrame:
+    """Test pairs with every state forecast and each state's value."""
     return run.scored_table().filter(F.col("has_partner"))
 
 
 def horizon_state_report(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
     run = forecast_run(spark, source_dir, settings)
-    t = _pairs_table(run)
+    t = _state_pairs(run)
     out = None
     for model in ("markov", "boosted"):
         rows = t.withColumnsRenamed(_prob_renames(f"{model}_p")).withColumnRenamed(f"{model}_code", "predicted_code")
@@ -523,30 +529,27 @@ def horizon_state_report(spark: SparkSession, source_dir: str, settings: PanelSe
     return out
 
 
-def horizon_value_report(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
-    """Value error h periods ahead for {markov, boosted} x {averages, regressors}."""
-    run = forecast_run(spark, source_dir, settings)
+def value_forecasts(run: ForecastRun) -> dict[tuple[str, str], F.Column]:
+    """Each transition model with each value mapping, as expressions over the scored table."""
     avgs = [F.lit(a) for a in run.averages()]
-    t = _pairs_table(run)
-    cols = []
+    forecasts = {}
     for model in ("markov", "boosted"):
         probs = [F.col(f"{model}_p{k}") for k in range(K)]
-        cols.append(value_ops.expected_value(probs, avgs).alias(f"{model}_averages"))
-        cols.append(_soft(f"{model}_p").alias(f"{model}_regressors"))
-    t = t.select("actual_value", *cols)
-    out = None
-    for model in ("markov", "boosted"):
-        for mapping in ("averages", "regressors"):
-            s = ev.regression_scores(t, forecast=f"{model}_{mapping}", digits=5)
-            s = ev.labelled(s, model=model, mapping=mapping)
-            out = s if out is None else out.unionByName(s)
-    return out
+        forecasts[model, "averages"] = value_ops.expected_value(probs, avgs)
+        forecasts[model, "regressors"] = _soft(f"{model}_p")
+    return forecasts
+
+
+def horizon_value_report(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
+    """Value error h periods ahead for {markov, boosted} x {averages, regressors}."""
+    run = forecast_run(spark, source_dir, settings)
+    return ev.compare_forecasts(_value_pairs(run), ("model", "mapping"), value_forecasts(run), digits=5)
 
 
 def true_state_value_error(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
     """Value error when the regressor of the state that really occurred is used."""
     run = forecast_run(spark, source_dir, settings)
-    t = _pairs_table(run)
+    t = _value_pairs(run)
     v = F.array(*[F.col(f"v_{s}") for s in STATES])
     t = t.withColumn("forecast", S.pick(v, F.col("actual_code")))
     return ev.regression_scores(t, digits=5)
@@ -556,7 +559,7 @@ def predicted_active_value_error(spark: SparkSession, source_dir: str) -> DataFr
     """State-regressor value error on pairs whose horizon forecast is active, for the
     Markov, boosted and random-state forecasts."""
     run = forecast_run(spark, source_dir)
-    t = _pairs_table(run)
+    t = _value_pairs(run)
     out = None
     for model in ("markov", "boosted", "random"):
         if model == "random":

@@ -89,10 +89,8 @@ def markov_frequency_report(spark: SparkSession, source_dir: str) -> DataFrame:
         list(pool.map(ws.panel, settings))
     out = None
     for s in settings:
-        pairs = jobs.forecast_run(spark, source_dir, s).scored_pairs()
-        cls = ev.classification_scores(pairs, digits=5).select("n", "weighted_f1", "log_loss")
-        reg = ev.regression_scores(pairs, forecast="expected_value", digits=5).select("mae", "rmse", "r2")
-        part = cls.crossJoin(reg).select(F.lit(s.freq).alias("freq"), F.lit(s.horizon).alias("horizon"), "*")
+        scores = ev.forecast_scores(jobs.forecast_run(spark, source_dir, s).scored_pairs(), digits=5)
+        part = scores.select(F.lit(s.freq).alias("freq"), F.lit(s.horizon).alias("horizon"), *jobs.SWEEP_SCORES)
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -29,9 +29,17 @@ _DORMANCY = {"M": 12, "W": 52}
 _LINE_LIST = "invoice_id, item_id, description, quantity, event_ts, price, entity_id, country"
 
 
-def panel_ctes(freq: str = "M", lookback: int = 2, ratio: float = 0.8) -> str:
+def panel_ctes(
+    freq: str = "M",
+    lookback: int = 2,
+    ratio: float = 0.8,
+    log_value: bool = True,
+    dormancy: int | None = None,
+    excluded: str = "This is a test product.",
+) -> str:
     """WITH-clause body: raw, lines, clean, thr, trimmed, snap, dense, panel."""
     start, label = _PERIOD[freq]
+    value = "ln(1 + line_value)" if log_value else "line_value"
     return f"""
 raw AS (
   SELECT {_LINE_COLS} FROM invoice_lines_s1
@@ -47,7 +55,7 @@ clean AS (
          quantity * price AS line_value
   FROM lines
   WHERE entity_id IS NOT NULL
-    AND (description IS NULL OR description <> 'This is a test product.')
+    AND (description IS NULL OR description <> '{excluded}')
     AND quantity * price IS NOT NULL AND NOT isnan(quantity * price) AND quantity * price >= 0
 ),
 thr AS (SELECT quantile_cont(line_value, 0.975::DOUBLE) AS threshold FROM clean),
@@ -57,7 +65,7 @@ fline AS (
 ),
 snap AS (
   SELECT entity_id, fp AS period_start,
-         sum(ln(1 + line_value)) AS value,
+         sum({value}) AS value,
          CAST(sum(quantity) AS DOUBLE) AS quantity,
          CAST(count(DISTINCT invoice_id) AS BIGINT) AS invoices,
          first(country ORDER BY event_ts, invoice_id, item_id, country) FILTER (WHERE country IS NOT NULL) AS country
@@ -108,7 +116,7 @@ trail AS (
 st AS (
   SELECT *,
          CASE WHEN quantity > 0 THEN 'active'
-              WHEN recency BETWEEN 1 AND {_DORMANCY[freq]} THEN 'inactive'
+              WHEN recency BETWEEN 1 AND {dormancy or _DORMANCY[freq]} THEN 'inactive'
               ELSE 'dormant' END AS state
   FROM trail
 ),
@@ -215,8 +223,8 @@ _PAIRS = pairs_cte()
 EPS = "pow(2, -52)"
 
 
-def classification_sql(src: str, actual: str, predicted: str, digits: int | None = None, extra: str = "") -> str:
-    """One-row scores over ``src`` (a relation name) as in the evaluation module."""
+def classification_sql(src: str, actual: str, predicted: str, digits: int | None = None, extra: str = "", by: str = "") -> str:
+    """Scores over ``src`` (a relation name) as in the evaluation module: one row, or one for each value of ``by``."""
 
     def rnd(x: str) -> str:
         return f"round({x}, {digits})" if digits is not None else x
@@ -228,9 +236,10 @@ def classification_sql(src: str, actual: str, predicted: str, digits: int | None
             f"count(*) FILTER (WHERE {actual} = {k}) AS n{k}, count(*) FILTER (WHERE {predicted} = {k}) AS m{k}, "
             f"count(*) FILTER (WHERE {actual} = {k} AND {predicted} = {k}) AS t{k}"
         )
+    key, group = (f"{by}, ", f" GROUP BY {by}") if by else ("", "")
     agg = (
-        f"SELECT count(*) AS n, count(*) FILTER (WHERE {actual} = {predicted}) AS hit, "
-        f"sum(-ln(least(greatest({p_act}, {EPS}), 1 - {EPS}))) AS ll, {', '.join(parts)} FROM {src}"
+        f"SELECT {key}count(*) AS n, count(*) FILTER (WHERE {actual} = {predicted}) AS hit, "
+        f"sum(-ln(least(greatest({p_act}, {EPS}), 1 - {EPS}))) AS ll, {', '.join(parts)} FROM {src}{group}"
     )
     prec = " + ".join(f"CASE WHEN n{k} > 0 AND m{k} > 0 THEN n{k} / n * t{k} / m{k} ELSE 0 END" for k in range(3))
     f1 = " + ".join(f"CASE WHEN n{k} > 0 THEN n{k} / n * 2.0::DOUBLE * t{k} / (n{k} + m{k}) ELSE 0 END" for k in range(3))
@@ -243,13 +252,14 @@ def classification_sql(src: str, actual: str, predicted: str, digits: int | None
     )
 
 
-def regression_sql(src: str, target: str, forecast: str, digits: int | None = 5, extra: str = "") -> str:
+def regression_sql(src: str, target: str, forecast: str, digits: int | None = 5, extra: str = "", by: str = "") -> str:
     def rnd(x: str) -> str:
         return f"round({x}, {digits})" if digits is not None else x
 
+    key, group = (f"{by}, ", f" GROUP BY {by}") if by else ("", "")
     agg = (
-        f"SELECT count(*) AS n, sum(abs({forecast} - {target})) AS sae, sum(({forecast} - {target}) * ({forecast} - {target})) AS sse, "
-        f"var_pop({target}) * count(*) AS sst FROM {src}"
+        f"SELECT {key}count(*) AS n, sum(abs({forecast} - {target})) AS sae, sum(({forecast} - {target}) * ({forecast} - {target})) AS sse, "
+        f"var_pop({target}) * count(*) AS sst FROM {src}{group}"
     )
     r2 = "CASE WHEN sst > 0 THEN 1 - sse / sst WHEN sse = 0 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END"
     return (
@@ -567,7 +577,168 @@ FROM ft a JOIN ft b ON b.entity_id = a.entity_id AND b.is_train = a.is_train
                    AND b.period_start = CAST(a.period_start + INTERVAL 2 MONTH AS DATE)"""
 
 
+_MONEY = panel_ctes(log_value=False)
+
+PORTFOLIO_OUTLOOK = _with(
+    _MONEY,
+    _M,
+    """
+measured AS (
+  SELECT 'value' AS measure, state_code, value AS x FROM train
+  UNION ALL SELECT 'quantity', state_code, quantity FROM train
+  UNION ALL SELECT 'invoices', state_code, invoices FROM train
+),
+am AS (
+  SELECT m.measure, c, coalesce(avg(x), 0) AS a
+  FROM (VALUES ('value'), ('quantity'), ('invoices')) m(measure) CROSS JOIN codes
+  LEFT JOIN measured t ON t.measure = m.measure AND t.state_code = c GROUP BY ALL
+)""",
+) + """
+SELECT l.country, a0.measure, CAST(pw.h AS INTEGER) AS horizon, count(*) AS customers,
+       sum(pw.p0 * a0.a + pw.p1 * a1.a + pw.p2 * a2.a) AS expected
+FROM panel l JOIN pw ON pw.from_state = l.state_code AND pw.h BETWEEN 1 AND 4,
+     am a0 JOIN am a1 ON a1.measure = a0.measure AND a1.c = 1 JOIN am a2 ON a2.measure = a0.measure AND a2.c = 2
+WHERE a0.c = 0 AND l.period_start = (SELECT max(period_start) FROM panel)
+GROUP BY ALL"""
+
+SCENARIO_VALUE_FORECAST = _with(
+    _MONEY,
+    _M,
+    f"""
+scen AS ({SCENARIO_HORIZON}),
+now AS (SELECT state, state_code, count(*) AS n FROM panel WHERE period_start = (SELECT max(period_start) FROM panel) GROUP BY ALL),
+fit AS (SELECT h, sum(n * (p0 * a0 + p1 * a1 + p2 * a2)) AS v FROM pw JOIN now ON state_code = from_state, a3 GROUP BY h),
+ex AS (
+  SELECT scenario_id, horizon, sum(coalesce(n, 0) * p_active) AS e0, sum(coalesce(n, 0) * p_dormant) AS e1,
+         sum(coalesce(n, 0) * p_inactive) AS e2
+  FROM scen LEFT JOIN now ON state = from_state GROUP BY ALL
+)""",
+) + """
+SELECT scenario_id, horizon, e0 AS expected_active, e1 AS expected_dormant, e2 AS expected_inactive,
+       e0 * a0 + e1 * a1 + e2 * a2 AS expected_value, v AS fitted_value
+FROM ex JOIN fit ON h = horizon, a3"""
+
+RETURN_CURVE = _with(
+    _P,
+    """
+act AS (
+  SELECT period_start AS began, lead(period_start) OVER (PARTITION BY entity_id ORDER BY period_start) AS back,
+         (SELECT max(period_start) FROM panel) AS last
+  FROM panel WHERE state = 'active'
+),
+pauses AS (SELECT date_diff('month', began, back) AS len, date_diff('month', began, last) AS seen FROM act),
+lengths AS (SELECT unnest(range(1, 1000)) AS months),
+curve AS (
+  SELECT months, count(*) AS at_risk, count(*) FILTER (WHERE len = months) AS returned
+  FROM lengths JOIN pauses ON seen >= months AND (len IS NULL OR len >= months) GROUP BY months
+)""",
+) + """
+SELECT CAST(months AS INTEGER) AS months, at_risk, returned, returned / at_risk AS return_share,
+       product(1 - returned / at_risk) OVER (ORDER BY months) AS still_away
+FROM curve"""
+
+MARKOV_ASSUMPTION_TEST = _with(
+    _P,
+    _M,
+    """
+was AS (SELECT *, lag(state_code) OVER (PARTITION BY entity_id ORDER BY period_start) AS prev FROM panel),
+moves AS (
+  SELECT 'month' AS grouping, CAST(period_start AS VARCHAR) AS g, state_code AS s, next_state_code AS t FROM was WHERE is_train
+  UNION ALL SELECT 'country', country, state_code, next_state_code FROM was WHERE is_train
+  UNION ALL SELECT 'recency', CAST(recency AS VARCHAR), state_code, next_state_code FROM was WHERE is_train
+  UNION ALL SELECT 'previous_state', CAST(prev AS VARCHAR), state_code, next_state_code FROM was WHERE is_train AND prev IS NOT NULL
+),
+cells AS (SELECT grouping, s, g, t, count(*) AS c FROM moves GROUP BY ALL),
+sums AS (
+  SELECT *, sum(c) OVER (PARTITION BY grouping, s) AS n, sum(c) OVER (PARTITION BY grouping, s, g) AS a,
+         sum(c) OVER (PARTITION BY grouping, s, t) AS b
+  FROM cells
+),
+found AS (
+  SELECT grouping, s, max(n) AS n, count(DISTINCT coalesce('=' || g, '')) AS groups, count(DISTINCT t) AS outcomes,
+         greatest(0, 2 * sum(c * ln(c * n / (a * b)))) AS statistic
+  FROM sums GROUP BY ALL
+),
+every AS (SELECT * FROM (VALUES ('month'), ('country'), ('recency'), ('previous_state')) v(grouping) CROSS JOIN codes)""",
+) + """
+SELECT e.grouping, e.c AS from_state, CAST(coalesce(n, 0) AS BIGINT) AS n, coalesce(groups, 0) AS groups,
+       coalesce(outcomes, 0) AS outcomes, coalesce(statistic, 0.0::DOUBLE) AS statistic,
+       coalesce((groups - 1) * (outcomes - 1), 0) AS freedom, statistic / (2 * n) AS gain
+FROM every e LEFT JOIN found f ON f.grouping = e.grouping AND f.s = e.c"""
+
+ROLLING_BACKTEST = _with(
+    _P,
+    _M,
+    f"""
+months AS (SELECT DISTINCT period_start AS o FROM panel),
+origins AS (
+  SELECT o, CAST(o + INTERVAL 2 MONTH AS DATE) AS target FROM months
+  WHERE o > (SELECT min(o) FROM months) AND CAST(o + INTERVAL 2 MONTH AS DATE) IN (SELECT o FROM months)
+),
+cnt AS (
+  SELECT o, g.from_state AS i, g.to_state AS j, count(p.entity_id) AS n
+  FROM origins CROSS JOIN tgrid g LEFT JOIN panel p
+    ON p.period_start < o AND p.first_active <= o AND p.state_code = g.from_state AND p.next_state_code = g.to_state
+  GROUP BY ALL
+),
+one AS (
+  SELECT o, i, j, CASE WHEN sum(n) OVER (PARTITION BY o, i) > 0 THEN n / sum(n) OVER (PARTITION BY o, i)
+                       WHEN i = j THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS q
+  FROM cnt
+),
+two AS (SELECT a.o, a.i, b.j, sum(a.q * b.q) AS q FROM one a JOIN one b ON b.o = a.o AND b.i = a.j GROUP BY ALL),
+av AS (
+  SELECT o, c, coalesce(avg(p.value), 0) AS a
+  FROM origins CROSS JOIN codes LEFT JOIN panel p ON p.period_start <= o AND p.first_active <= o AND p.state_code = c
+  GROUP BY ALL
+),
+fc AS (
+  SELECT two.o, i, max(q) FILTER (WHERE j = 0) AS p_active, max(q) FILTER (WHERE j = 1) AS p_dormant,
+         max(q) FILTER (WHERE j = 2) AS p_inactive, sum(q * a) AS expected_value
+  FROM two JOIN av ON av.o = two.o AND av.c = two.j GROUP BY ALL
+),
+hits AS (
+  SELECT g.o AS origin, b.state_code AS actual_code, b.value AS actual_value, fc.*,
+         CASE WHEN p_active >= p_dormant AND p_active >= p_inactive THEN 0 WHEN p_dormant >= p_inactive THEN 1 ELSE 2 END AS predicted_code
+  FROM origins g JOIN panel a ON a.period_start = g.o AND a.first_active <= g.o
+  JOIN panel b ON b.entity_id = a.entity_id AND b.period_start = g.target
+  JOIN fc ON fc.o = g.o AND fc.i = a.state_code
+),
+cs AS ({classification_sql("hits", "actual_code", "predicted_code", None, "origin, ", "origin")}),
+rs AS ({regression_sql("hits", "actual_value", "expected_value", None, "origin, ", "origin")})""",
+) + """
+SELECT o AS origin, target AS target_period, coalesce(cs.n, 0) AS n, accuracy, weighted_f1, log_loss, mae, rmse, r2
+FROM origins LEFT JOIN cs ON cs.origin = o LEFT JOIN rs ON rs.origin = o"""
+
+
+def _rule_sql(rule: str, choice: str, **settings) -> str:
+    scores = f"""
+cs AS ({classification_sql("scored", "actual_code", "predicted_code", 5)}),
+rs AS ({regression_sql("scored", "actual_value", "expected_value", 5)}),
+mix AS (
+  SELECT count(DISTINCT entity_id) AS customers, avg(CAST(state = 'active' AS INTEGER)) AS active_share,
+         avg(CAST(state = 'dormant' AS INTEGER)) AS dormant_share, avg(CAST(state = 'inactive' AS INTEGER)) AS inactive_share
+  FROM panel
+)"""
+    return f"""SELECT '{rule}' AS rule, '{choice}' AS choice, * FROM ({_with(panel_ctes(**settings), _M, _PAIRS, scores)}
+SELECT mix.*, cs.n, weighted_f1, log_loss, mae, rmse, r2 FROM mix, cs, rs)"""
+
+
+RULE_SENSITIVITY = " UNION ALL ".join(
+    [
+        *(_rule_sql("dormancy_months", str(limit), dormancy=limit) for limit in (3, 6, 12, 18)),
+        *(_rule_sql("excluded_text", text, excluded=text) for text in ("This is a test product.", "Carriage charge", "Manual")),
+    ]
+)
+
+
 QUERIES = {
+    "portfolio_outlook": PORTFOLIO_OUTLOOK,
+    "scenario_value_forecast": SCENARIO_VALUE_FORECAST,
+    "return_curve": RETURN_CURVE,
+    "markov_assumption_test": MARKOV_ASSUMPTION_TEST,
+    "rolling_backtest": ROLLING_BACKTEST,
+    "rule_sensitivity": RULE_SENSITIVITY,
     "ingest_workbook": INGEST_WORKBOOK,
     "clean_lines": CLEAN_LINES,
     "trim_outliers": TRIM_OUTLIERS,

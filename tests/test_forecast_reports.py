@@ -7,7 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from statecast.operators import boosted
+from statecast.operators import next_state
 from statecast.plans import jobs, runs
 from statecast.plans.forecasting import ForecastRun
 from statecast.plans.workspace import workspace
@@ -139,7 +139,7 @@ def test_any_next_state_model_can_be_rolled_out(spark, source):
         return df.withColumns({f"{prefix}{k}": row[k] for k in range(3)})
 
     rows = run.test.select(*KEY, "state_code")
-    found = boosted.roll_out(score, rows, 3).toPandas().merge(run.markov_horizon(3).toPandas(), on=KEY, suffixes=("", "_markov"))
+    found = next_state.roll_out(score, rows, 3).toPandas().merge(run.markov_horizon(3).toPandas(), on=KEY, suffixes=("", "_markov"))
     assert len(found) == rows.count()
     for p in PROBS:
         assert found[p].to_numpy() == pytest.approx(found[f"{p}_markov"].to_numpy())

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from statecast.plans import runs
 from statecast.plans.workspace import workspace
@@ -66,3 +67,17 @@ def test_load_fills_trailing_and_encodes(spark, scratch):
     r = panel_files.load_panel(spark, folder).first()
     assert (r.state_code, r.next_state_code, r.trailing_mean, r.trailing_active, r.trailing_stddev) == (2, 1, 0.0, 0, 0.0)
     assert str(r.period_start) == "2024-01-01"
+
+
+def test_line_breaks_in_text_survive_the_export(spark, data_dir, scratch):
+    panel = workspace(spark, os.path.join(data_dir, "sf0.001")).panel(PanelSettings()).filter("entity_id % 7 = 0")
+    panel = panel.select(*[f.name for f in panel_files.PANEL_SCHEMA.fields])
+    # Country names made up for the test.
+    texts = ["A\nB", "A\r\nB", "A\rB", "\n", 'say "A"\n, B', " A\\", "", None]
+    names = F.array(*[F.lit(t).cast("string") for t in texts])
+    panel = panel.withColumn("country", names[F.pmod(F.hash("entity_id", "period_start"), F.lit(len(texts)))])
+    folder = os.path.join(scratch, "panel_M")
+    panel_files.write_panel_csv(panel, folder)
+    back = panel_files.read_panel_csv(spark, folder)
+    assert back.exceptAll(panel).count() == 0 and panel.exceptAll(back).count() == 0
+    assert panel_files.load_panel(spark, folder).count() == panel.count()

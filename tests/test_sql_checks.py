@@ -5,9 +5,15 @@ import os
 import pytest
 
 from compare import compare
-from statecast.plans import jobs, sql_checks
+from statecast.plans import insight, jobs, outlook, sql_checks
 
 JOBS = {
+    "portfolio_outlook": outlook.portfolio_outlook,
+    "scenario_value_forecast": outlook.scenario_value_forecast,
+    "return_curve": insight.return_curve,
+    "markov_assumption_test": insight.markov_assumption_test,
+    "rolling_backtest": insight.rolling_backtest,
+    "rule_sensitivity": insight.rule_sensitivity,
     "ingest_workbook": jobs.ingest_workbook,
     "clean_lines": jobs.clean_workbook_lines,
     "trim_outliers": jobs.trim_outlier_lines,
