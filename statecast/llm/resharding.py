@@ -10,10 +10,11 @@ equal texts together too, except for a text whose copies are themselves too larg
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from statecast.llm.columns import set_aside
 from statecast.storage import stage_table
 
 #: Blocks of each old shard, and parts of each block or of a text's copies.
@@ -105,7 +106,7 @@ def reshard(docs: DataFrame, n_old: int, n_new: int) -> DataFrame:
     block = F.pmod(F.xxhash64(text, F.lit("block")), F.lit(BLOCKS)).cast("int")
     part = F.pmod(F.xxhash64(text, F.lit("part")), F.lit(PARTS)).cast("int")
     copy = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).cast("int")
-    plain = docs.drop("size", "shard", "slot")
+    plain, named_back = set_aside(docs.drop("size", "shard", "slot"), "doc_id", "text", "old_shard")
     sized = plain.withColumns(
         {"size": F.octet_length(text).cast("long") + 1, "_block": block, "_part": part, "_text": F.xxhash64(text)}
     )
@@ -159,20 +160,5 @@ def reshard(docs: DataFrame, n_old: int, n_new: int) -> DataFrame:
     )
     rewritten = stage_table(placed.filter(F.col("shard").isin(affected)), "shards", ("shard",))
     if len(affected) == n_new:
-        return rewritten
-    return rewritten.unionByName(placed.filter(~F.col("shard").isin(affected)))
-
-
-def resharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Spread ``documents`` from 12 shards by text hash to 16 of even size."""
-    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    old = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(12)).cast("int")
-    return reshard(docs.withColumn("old_shard", old), 12, 16).select(
-        "doc_id",
-        "size",
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.lit("bytes").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
-    )
+        return named_back(rewritten)
+    return named_back(rewritten.unionByName(placed.filter(~F.col("shard").isin(affected))))
