@@ -5,7 +5,8 @@ Tables live under one shared root that every executor can reach: the folder name
 
 A table is a folder of immutable versions ``v00000``, ``v00001``, ...; a version is
 visible once Spark's ``_SUCCESS`` marker is in it. Overwriting a table writes the next
-version, so a job can read the current version and replace it in the same plan.
+version, so a job can read the current version and replace it in the same plan. The version
+before stays for those who still read it; older ones go, as far as this process wrote them.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ def storage_root(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            is_local = sc.master.split("[")[0] == "local"
+            if not is_local and not sc.getConf().contains("spark.sql.warehouse.dir"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/statecast"
         sc.setCheckpointDir(root)
     # getCheckpointDir appends a per-application subfolder; tables are shared across
@@ -84,7 +88,9 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(new_folder(target))
+    for number, _ in versions[:-1]:
+        remove_own(spark, os.path.join(path, f"v{number:05d}"))
     return target
 
 
@@ -94,11 +100,32 @@ def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     return df.sparkSession.read.parquet(target)
 
 
+#: Folders that this process wrote and may remove again.
+_OWN: set[str] = set()
+
+
+def new_folder(path: str) -> str:
+    """``path``, which must not exist yet, noted as this process's own."""
+    _OWN.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder, or one below it, that this process wrote; anything else stays."""
+    if not any(path == own or path.startswith(own + "/") for own in _OWN):
+        return False
+    fs, jpath = _fs(spark, path)
+    return fs.delete(jpath, True)
+
+
 def stage_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` to a new folder of its own and return it read back.
 
-    This cuts the lineage: a lost executor costs no more than the step it was working on.
+    This cuts the lineage: a lost executor costs no more than the step it was working on. The folder
+    goes when the session's process ends.
     """
     path = os.path.join(storage_root(df.sparkSession), "stages", f"{name}-{uuid.uuid4().hex}")
     df.write.partitionBy(*partition_by).parquet(path)
+    fs, jpath = _fs(df.sparkSession, path)
+    fs.deleteOnExit(jpath)
     return df.sparkSession.read.schema(df.schema).parquet(path)
