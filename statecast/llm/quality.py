@@ -123,12 +123,11 @@ def trust_rules(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
     return says, good
 
 
-def _mean_forms(forms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Share of each word form in each text."""
-    counts = np.diff(bounds)
-    cell = np.repeat(np.arange(len(counts)), counts) * BUCKETS + forms
-    shares = np.bincount(cell.ravel(), minlength=len(counts) * BUCKETS).reshape(-1, BUCKETS)
-    return (shares / (counts + FEW_WORDS)[:, None]).astype(np.float32)
+def _fill_shares(shares: np.ndarray, forms: np.ndarray, bounds: np.ndarray) -> None:
+    """Put the share of each word form in each text into the rows of ``shares``."""
+    for i, row in enumerate(shares):
+        mine = forms[:, bounds[i] : bounds[i + 1]]
+        row += np.bincount(mine.ravel(), minlength=BUCKETS) / (mine.shape[1] + FEW_WORDS)
 
 
 def train(shares: np.ndarray, good: np.ndarray, rounds: int = 300) -> np.ndarray:
@@ -172,12 +171,12 @@ def add_quality(docs: DataFrame) -> DataFrame:
     picked = F.pmod(by_hash, F.lit(1 << 20)) < min(1.0, 2 * SAMPLE_ROWS / n) * (1 << 20)
     first = docs.select("doc_id", "text").filter(picked).orderBy(by_hash, "doc_id", "text").limit(SAMPLE_ROWS)
     sample = first.toArrow()["text"].combine_chunks()
-    shares, labels = [np.zeros((0, BUCKETS), np.float32)], [np.zeros(0)]
+    shares, labels = np.zeros((len(sample), BUCKETS), np.float32), []
     for block in blocks(pa.RecordBatch.from_arrays([pa.array(sample)], names=["text"])):
         votes, forms, bounds = measure(block.column("text"))
-        shares.append(_mean_forms(forms, bounds))
-        labels.append(np.array([known.get(tuple(v), 0.5) for v in votes.tolist()]))
-    weights = train(np.concatenate(shares), np.concatenate(labels))
+        _fill_shares(shares[len(labels) : len(labels) + len(votes)], forms, bounds)
+        labels += [known.get(tuple(v), 0.5) for v in votes.tolist()]
+    weights = train(shares, np.array(labels))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in blocks(whole)):
