@@ -43,6 +43,7 @@ _DIGIT = (_BYTES >= ord("0")) & (_BYTES <= ord("9"))
 #: more than one knows each kind of bad text; what only one sees, nothing could confirm.
 RULES = {
     "capitals": (0.25, 0.60),  # capitals among plain letters
+    "capitalised": (0.10, 0.50),  # words of two letters or more without a small one
     "repeated": (0.08, 0.25),  # words equal to the word before
     "again": (0.12, 0.25),  # words equal to the one before the last
     "wordless": (0.05, 0.20),  # words without letter or digit
@@ -84,6 +85,7 @@ def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     one = np.ones(len(length), dtype=np.int64)
     shares = {
         "capitals": (upper, upper + lower),
+        "capitalised": ((upper > 1) & (lower == 0), one),
         "repeated": (repeated, one),
         "again": (as_before(2), one),
         "wordless": (letters + digits == 0, one),
@@ -158,7 +160,7 @@ def add_quality(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=[*RULES, "n"])
 
     schema = ", ".join(f"{rule} int" for rule in RULES) + ", n long"
-    # Three votes and six rules: at most 729 patterns.
+    # Three votes and seven rules: at most 2,187 patterns.
     counted = texts.mapInArrow(vote, schema).groupBy(*RULES).agg(F.sum("n").alias("n")).toPandas()
     counted = counted.sort_values([*RULES], ignore_index=True)
     patterns = counted[[*RULES]].to_numpy()

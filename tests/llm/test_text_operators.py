@@ -208,3 +208,15 @@ def test_empty_tables(spark):
         quality.add_quality(docs),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_each_kind_of_junk_is_seen_beside_the_other(spark):
+    rng = random.Random(6)
+    some = ["river", "stone", "the", "lamp,", "market.", "old", "walks", "Garden"]
+    prose = lambda n: " ".join(rng.choice(some) for _ in range(n))
+    texts = [(i, prose(rng.randrange(20, 80))) for i in range(2700)]
+    # Made up for the test: texts all in capitals, and texts that repeat one word.
+    texts += [(3000 + i, prose(40).upper()) for i in range(150)] + [(4000 + i, " ".join([rng.choice(some)] * 40)) for i in range(150)]
+    marked = quality.add_quality(spark.createDataFrame(texts, "doc_id long, text string"))
+    bad = {r.doc_id for r in marked.filter("not good").collect()}
+    assert len(bad ^ {i for i, _ in texts if i >= 3000}) <= 6
