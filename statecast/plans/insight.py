@@ -35,7 +35,7 @@ def markov_assumption_test(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def horizon_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast state probabilities two months ahead against the shares that occurred."""
-    return diagnostics.calibration(jobs._state_pairs(jobs.forecast_run(spark, source_dir)))
+    return diagnostics.calibration(jobs.state_pairs(jobs.forecast_run(spark, source_dir)))
 
 
 def transition_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,13 +47,13 @@ def transition_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
 def method_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the state-based value forecasts differ from direct regression by more than chance."""
     run = jobs.forecast_run(spark, source_dir)
-    pairs = boosted.direct_forecast(run.direct_model(), jobs._value_pairs(run), FULL_FEATURES, out="direct")
+    pairs = boosted.direct_forecast(run.direct_model(), jobs.value_pairs(run), FULL_FEATURES, out="direct")
     return diagnostics.error_differences(pairs, jobs.value_forecasts(run), F.col("direct"))
 
 
 def weekly_horizon_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confusion of the Markov and boosted states two weeks ahead on the weekly panel."""
-    pairs = jobs._state_pairs(jobs.forecast_run(spark, source_dir, jobs.WEEKLY))
+    pairs = jobs.state_pairs(jobs.forecast_run(spark, source_dir, jobs.WEEKLY))
     out = None
     for model in ("markov", "boosted"):
         part = ev.confusion_matrix(pairs, predicted=f"{model}_code", row_counts=True)

@@ -258,7 +258,7 @@ def boosted_horizon_confusion(spark: SparkSession, source_dir: str, settings: Pa
     """Confusion of the boosted model's most likely state h periods ahead (rolled out
     from its fitted next-state trees) against the state that actually occurred then, on
     test pairs: counts and row percentages."""
-    t = _state_pairs(forecast_run(spark, source_dir, settings))
+    t = state_pairs(forecast_run(spark, source_dir, settings))
     return ev.confusion_matrix(t, actual="actual_code", predicted="boosted_code")
 
 
@@ -287,7 +287,7 @@ def state_mix_drift_boosted(spark: SparkSession, source_dir: str, settings: Pane
     ahead and among the states that actually occurred, over the same test pairs, with
     each forecast's Jensen-Shannon divergence from the actual mix (null on the actual
     rows)."""
-    t = _state_pairs(forecast_run(spark, source_dir, settings))
+    t = state_pairs(forecast_run(spark, source_dir, settings))
     mix = ev.state_mix(t, {"markov": "markov_code", "boosted": "boosted_code", "actual": "actual_code"}).persist()
     js = ev.js_divergence(mix, "markov", "actual").select(F.lit("markov").alias("source"), "js").unionByName(
         ev.js_divergence(mix, "boosted", "actual").select(F.lit("boosted").alias("source"), "js")
@@ -507,19 +507,19 @@ def small_result(out: DataFrame, *cached: DataFrame) -> DataFrame:
     return out.sparkSession.createDataFrame(rows, out.schema)
 
 
-def _state_pairs(run: ForecastRun) -> DataFrame:
+def state_pairs(run: ForecastRun) -> DataFrame:
     """Test pairs with every state forecast; no value model is needed for them."""
     return run.state_table().filter(F.col("has_partner"))
 
 
-def _value_pairs(run: ForecastRun) -> DataFrame:
+def value_pairs(run: ForecastRun) -> DataFrame:
     """Test pairs with every state forecast and each state's value."""
     return run.scored_table().filter(F.col("has_partner"))
 
 
 def horizon_state_report(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
     run = forecast_run(spark, source_dir, settings)
-    t = _state_pairs(run)
+    t = state_pairs(run)
     out = None
     for model in ("markov", "boosted"):
         rows = t.withColumnsRenamed(_prob_renames(f"{model}_p")).withColumnRenamed(f"{model}_code", "predicted_code")
@@ -543,13 +543,13 @@ def value_forecasts(run: ForecastRun) -> dict[tuple[str, str], F.Column]:
 def horizon_value_report(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
     """Value error h periods ahead for {markov, boosted} x {averages, regressors}."""
     run = forecast_run(spark, source_dir, settings)
-    return ev.compare_forecasts(_value_pairs(run), ("model", "mapping"), value_forecasts(run), digits=5)
+    return ev.compare_forecasts(value_pairs(run), ("model", "mapping"), value_forecasts(run), digits=5)
 
 
 def true_state_value_error(spark: SparkSession, source_dir: str, settings: PanelSettings = MONTHLY) -> DataFrame:
     """Value error when the regressor of the state that really occurred is used."""
     run = forecast_run(spark, source_dir, settings)
-    t = _value_pairs(run)
+    t = value_pairs(run)
     v = F.array(*[F.col(f"v_{s}") for s in STATES])
     t = t.withColumn("forecast", S.pick(v, F.col("actual_code")))
     return ev.regression_scores(t, digits=5)
@@ -559,7 +559,7 @@ def predicted_active_value_error(spark: SparkSession, source_dir: str) -> DataFr
     """State-regressor value error on pairs whose horizon forecast is active, for the
     Markov, boosted and random-state forecasts."""
     run = forecast_run(spark, source_dir)
-    t = _value_pairs(run)
+    t = value_pairs(run)
     out = None
     for model in ("markov", "boosted", "random"):
         if model == "random":

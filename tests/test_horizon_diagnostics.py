@@ -20,7 +20,7 @@ def source(data_dir):
 @pytest.fixture(scope="module")
 def pairs(spark, source):
     run = jobs.forecast_run(spark, source)
-    return jobs._pairs_table(run).select("actual_code", "markov_code", "boosted_code").cache()
+    return jobs.state_pairs(run).select("actual_code", "markov_code", "boosted_code").cache()
 
 
 def test_boosted_horizon_confusion_counts_every_pair_once(spark, source, pairs):
