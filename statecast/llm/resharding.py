@@ -1,10 +1,9 @@
 """Move documents to new shards with as few bytes on the way as possible.
 
-Documents are counted in blocks of fixed number: by old shard and text hash, so that equal texts
-share a block. A minimum-cost flow from the old shards' sizes to the new ones' capacities says
-how many bytes go where; staying costs nothing. Whole blocks are then dealt out to follow the
-flow. Blocks are cut into parts, largest first, only while the shards would otherwise be uneven. The parts keep
-equal texts together too, except for a text whose copies are themselves too large: those are dealt out by id.
+A minimum-cost flow from the old shards' sizes to the new ones' capacities says how many bytes go where; staying
+costs nothing. The driver sees these totals alone. The documents of each old shard are counted in blocks, a running
+sum over the blocks lines them up, and the flow cuts the line: each block goes to the shard in whose stretch its
+middle lies. Equal texts share a block, unless their copies come to more than a hundredth of a shard.
 """
 
 from __future__ import annotations
@@ -17,11 +16,11 @@ from pyspark.sql.window import Window
 from statecast.llm.columns import set_aside
 from statecast.storage import stage_table
 
-#: Blocks of each old shard, and parts of each block or of a text's copies.
-BLOCKS, PARTS = 256, 64
+#: Blocks that make up an even shard, and how many of them the copies of one text may fill together.
+BLOCKS, TOGETHER = 1000, 10
 
-#: Share of a shard by which its size may miss the mean before more blocks are dealt out in parts.
-UNEVEN = 0.01
+#: Bytes of text in a written file; blocks are no larger either.
+FILE_BYTES = 128 << 20
 
 
 def cheapest_flow(supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -65,100 +64,109 @@ def cheapest_flow(supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray) ->
     return flow
 
 
-def deal_blocks(old: np.ndarray, size: np.ndarray, flow: np.ndarray) -> np.ndarray:
-    """A new shard for each block, so that what goes where follows ``flow``.
-
-    Large blocks go first, each to the target that its old shard still owes most. Single blocks
-    are then moved from the fullest shard to the emptiest while that evens them out.
-    """
-    owed = flow.astype(np.int64).copy()
-    shard = np.zeros(len(size), dtype=np.int64)
-    for i in np.argsort(-size, kind="stable"):
-        shard[i] = owed[old[i]].argmax()
-        owed[old[i], shard[i]] -= size[i]
-    capacity = flow.sum(axis=0)
-    excess = np.bincount(shard, weights=size, minlength=len(capacity)) - capacity
-    for _ in range(50 * len(capacity)):
-        full, empty = int(excess.argmax()), int(excess.argmin())
-        gap = excess[full] - excess[empty]
-        inside = np.flatnonzero((shard == full) & (size > 0) & (size < gap))
-        if not len(inside):
-            break
-        best = inside[np.abs(size[inside] - gap / 2).argmin()]
-        shard[best] = empty
-        excess[full] -= size[best]
-        excess[empty] += size[best]
-    return shard
-
-
 def reshard(docs: DataFrame, n_old: int, n_new: int) -> DataFrame:
     """Rewrite documents from ``n_old`` shards, given in column ``old_shard``, to ``n_new`` even ones.
 
     Returns the columns of ``docs`` as read from the new files, with ``size`` (UTF-8 bytes of the text
-    and 1), ``shard`` and ``slot``, the place within the shard. Shards that gain and lose nothing
-    keep their files: their rows are read from ``docs``. Equal texts of one old shard stay together unless
-    they are so large that the new shards could not be even then. A null text is empty; rows with equal or
-    null ``doc_id`` are moved one by one; an empty table stays empty. Columns of ``docs`` called
-    ``size``, ``shard`` or ``slot`` are replaced.
+    and 1), ``shard`` and ``slot``, the place within the shard. Files hold their rows in the order of the slots.
+    Shards that gain and lose nothing keep their files: their rows are read from ``docs``. Equal texts of one old
+    shard stay together unless their copies come to more than a hundredth of a shard; those are dealt out by id.
+    Rows whose ``old_shard`` is null or unknown are new and go where there is room. A null text is empty; an empty
+    table stays empty. Columns of ``docs`` called ``size``, ``shard`` or ``slot`` are replaced.
     """
     spark = docs.sparkSession
-    text = F.coalesce("text", F.lit(""))
-    block = F.pmod(F.xxhash64(text, F.lit("block")), F.lit(BLOCKS)).cast("int")
-    part = F.pmod(F.xxhash64(text, F.lit("part")), F.lit(PARTS)).cast("int")
-    copy = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).cast("int")
     plain, named_back = set_aside(docs.drop("size", "shard", "slot"), "doc_id", "text", "old_shard")
+    text = F.coalesce("text", F.lit(""))
+    known = F.col("old_shard").between(0, n_old - 1)
     sized = plain.withColumns(
-        {"size": F.octet_length(text).cast("long") + 1, "_block": block, "_part": part, "_text": F.xxhash64(text)}
+        {
+            "size": F.octet_length(text).cast("long") + 1,
+            "text_key": F.xxhash64(text),
+            "source": F.when(known, F.col("old_shard")).otherwise(n_old).cast("int"),
+        }
     )
-    # Copies are dealt out when they exceed a limit that stays above a 128th of a shard; no more texts than these can.
-    copied = sized.groupBy("_text").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).filter("n > 1")
-    large = [r["_text"] for r in copied.orderBy(F.desc("bytes"), "_text").limit(128 * n_new).collect()]
-    is_large = F.col("_text").isin(large)
-    sized = sized.withColumns(
-        {"_text": F.when(is_large, F.col("_text")).otherwise(0), "_copy": F.when(is_large, copy).otherwise(0)}
-    )
-    keys = ["old_shard", "_block", "_part", "_text", "_copy"]
-    # At most (n_old * BLOCKS + n_old * 128 * n_new) * PARTS rows, whatever the size of the table.
-    cells = sized.groupBy(keys).agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).toPandas()
-    cells = cells.sort_values(keys, ignore_index=True)
-    supply = cells.groupby("old_shard")["bytes"].sum().reindex(range(n_old), fill_value=0).to_numpy()
+    supply = np.zeros(n_old + 1, dtype=np.int64)
+    for source, size in sized.groupBy("source").agg(F.sum("size")).collect():  # one row for each old shard
+        supply[source] = size
     total = int(supply.sum())
     capacity = np.full(n_new, total // n_new) + (np.arange(n_new) < total % n_new)
-    moving = (np.arange(n_old)[:, None] != np.arange(n_new)).astype(float)
-    flow = cheapest_flow(supply, capacity, moving)
-
-    whole = cells.groupby(["old_shard", "_block"])["bytes"].transform("sum")
-    copies = cells.groupby(keys[:-1])["bytes"].transform("sum").where(cells["_text"] != 0, 0)
-    unit = ["old_shard", "_block", "in_part", "in_text", "in_copy"]
-    share = total // n_new
-    limit = share
-    while True:
-        cut = whole > max(1, limit)
-        cells["in_part"] = np.where(cut, cells["_part"], -1)
-        cells["in_text"] = np.where(cut, cells["_text"], 0)
-        cells["in_copy"] = np.where(copies > max(1, limit), cells["_copy"], -1)
-        units = cells.groupby(unit, as_index=False)["bytes"].sum()
-        units["shard"] = deal_blocks(units["old_shard"].to_numpy(), units["bytes"].to_numpy(), flow)
-        filled = np.bincount(units["shard"], weights=units["bytes"], minlength=n_new)
-        if np.abs(filled - capacity).max(initial=0) <= share * UNEVEN or limit <= share // 50:
-            break
-        limit //= 2
-    cells = cells.merge(units.drop(columns="bytes"), on=unit)
-    cells["before"] = cells.groupby("shard")["n"].cumsum() - cells["n"]
-    moved = cells[cells["old_shard"] != cells["shard"]]
-    affected = sorted({*moved["old_shard"], *moved["shard"]} & {*range(n_new)})
-
-    plan = spark.createDataFrame(
-        [tuple(map(int, row)) for row in cells[[*keys, "shard", "before"]].to_numpy()],
-        "old_shard int, _block int, _part int, _text long, _copy int, shard int, before long",
-    )
-    place = F.row_number().over(Window.partitionBy(keys).orderBy("doc_id", "size"))
+    moves = np.arange(n_old + 1)[:, None] != np.arange(n_new)
+    moves[n_old] = True
+    flow = cheapest_flow(supply, capacity, moves.astype(float))
+    sent = (flow > 0) & moves
+    gains, loses = sent.any(axis=0), sent.any(axis=1)
+    affected = [new for new in range(n_new) if gains[new] or (new < n_old and loses[new])]
+
+    block_bytes = min(max(1, total // (n_new * BLOCKS)), FILE_BYTES)
+    keyed = _in_blocks(sized, supply, block_bytes)
+    plan = stage_table(_deal_blocks(keyed, flow), "blocks")
+    in_file = Window.partitionBy("shard", "file").orderBy(*BLOCK, "doc_id", "size")
     placed = (
-        sized.join(F.broadcast(plan), keys)
-        .withColumn("slot", F.col("before") + place - 1)
+        keyed.join(plan, BLOCK)
+        .withColumn("slot", F.col("file_start") + F.row_number().over(in_file) - 1)
         .select(*plain.columns, "size", "slot", "shard")
     )
-    rewritten = stage_table(placed.filter(F.col("shard").isin(affected)), "shards", ("shard",))
+    is_affected = F.col("shard").isin(affected)
+    rewritten = stage_table(placed.filter(is_affected), "shards", ("shard",))
     if len(affected) == n_new:
         return named_back(rewritten)
-    return named_back(rewritten.unionByName(placed.filter(~F.col("shard").isin(affected))))
+    return named_back(rewritten.unionByName(placed.filter(~is_affected)))
+
+
+#: What names a block: its old shard, whether it holds one text alone, that text or a number, and a part of the copies.
+BLOCK = ["source", "alone", "number", "part"]
+
+
+def _in_blocks(sized: DataFrame, supply: np.ndarray, block_bytes: int) -> DataFrame:
+    """Each row with the name of its block. Texts whose copies fill a block have blocks of their own."""
+    spark = sized.sparkSession
+    counts = [(i, int(n) // block_bytes + 1) for i, n in enumerate(supply)]
+    counts = F.broadcast(spark.createDataFrame(counts, "source int, blocks long"))
+    # No more texts than blocks can be this large. Spark broadcasts them while they are few.
+    large = sized.groupBy("source", "text_key").agg(F.sum("size").alias("text_bytes"))
+    large = stage_table(large.filter(F.col("text_bytes") > block_bytes), "large-texts")
+    is_torn = F.col("text_bytes") > TOGETHER * block_bytes
+    parts = F.when(is_torn, F.ceil(F.col("text_bytes") / block_bytes)).otherwise(1)
+    alone = F.col("text_bytes").isNotNull()
+    return (
+        sized.join(counts, "source")
+        .join(large, ["source", "text_key"], "left")
+        .withColumns(
+            {
+                "alone": alone,
+                "number": F.when(alone, F.col("text_key")).otherwise(F.pmod("text_key", "blocks")),
+                "part": F.when(alone, F.pmod(F.xxhash64("doc_id"), parts)).otherwise(0),
+            }
+        )
+        .drop("text_key", "blocks")
+    )
+
+
+def _deal_blocks(keyed: DataFrame, flow: np.ndarray) -> DataFrame:
+    """The new shard of each block, the file there, and the slot that the file starts with.
+
+    Large texts come first in an old shard's line and its largest transfer takes them, so that the cuts fall
+    between small blocks.
+    """
+    cuts = []
+    for source, row in enumerate(flow):
+        order = [int(i) for i in np.argsort(-row, kind="stable") if row[i] > 0]
+        cuts.append((source, list(zip(np.cumsum(row[order]).tolist(), order, strict=True))))
+    cuts = keyed.sparkSession.createDataFrame(cuts, "source int, cuts array<struct<end: long, shard: int>>")
+    blocks = keyed.groupBy(BLOCK).agg(
+        F.sum("size").alias("bytes"), F.count("*").alias("n"), F.max("text_bytes").alias("text_bytes")
+    )
+    line = Window.partitionBy("source").orderBy(F.desc_nulls_last("text_bytes"), *BLOCK[1:])
+    shard = Window.partitionBy("shard").orderBy(*BLOCK)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    middle = F.sum("bytes").over(line.rowsBetween(*so_far)) - F.col("bytes") / 2
+    return (
+        blocks.withColumn("middle", middle)
+        .join(F.broadcast(cuts), "source")
+        .withColumn("shard", F.filter("cuts", lambda cut: cut["end"] > F.col("middle"))[0]["shard"])
+        .withColumn("before", F.sum("n").over(shard.rowsBetween(*so_far)) - F.col("n"))
+        .withColumn("start", F.sum("bytes").over(shard.rowsBetween(*so_far)) - F.col("bytes"))
+        .withColumn("file", F.floor(F.col("start") / FILE_BYTES))
+        .withColumn("file_start", F.min("before").over(Window.partitionBy("shard", "file")))
+        .select(*BLOCK, "shard", "file", "file_start")
+    )

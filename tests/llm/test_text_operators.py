@@ -171,6 +171,49 @@ def test_flow_moves_the_least():
     assert (flow * moving).sum() == 8
 
 
+def _least_cost(supply, capacity, cost):
+    """The least cost of emptying ``supply`` into ``capacity``, found by trying every place for each unit."""
+    if not any(supply):
+        return 0
+    i = next(i for i, s in enumerate(supply) if s)
+    rest = [s - (j == i) for j, s in enumerate(supply)]
+    return min(
+        cost[i][j] + _least_cost(rest, [c - (k == j) for k, c in enumerate(capacity)], cost)
+        for j in range(len(capacity))
+        if capacity[j]
+    )
+
+
+def test_flow_equals_exhaustive_search():
+    rng = np.random.default_rng(5)
+    for _ in range(40):
+        supply = rng.integers(0, 3, 3)
+        capacity = np.bincount(rng.integers(0, 3, supply.sum()), minlength=3)
+        cost = rng.integers(0, 4, (3, 3)).astype(float)
+        flow = resharding.cheapest_flow(supply, capacity, cost)
+        assert (flow.sum(axis=1) == supply).all() and (flow.sum(axis=0) == capacity).all() and (flow >= 0).all()
+        assert (flow * cost).sum() == _least_cost(supply.tolist(), capacity.tolist(), cost.tolist())
+
+
+def test_only_what_must_move_moves(spark):
+    # Three even shards each give a part to a fourth; some rows have no shard yet.
+    texts = [(i, f"text {i:05}", i % 3) for i in range(6000)] + [(9000 + i, f"text {i:05}", None) for i in range(100)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, old_shard int")
+    placed = resharding.reshard(docs, 3, 4)
+    assert placed.count() == 6100 and placed.filter("old_shard is null").count() == 100
+    stayed = placed.filter("old_shard = shard").count()
+    assert abs(stayed - 3 * 6100 / 4) < 30
+    sizes = [r["sum(size)"] for r in placed.groupBy("shard").sum("size").collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.01 * min(sizes)
+
+
+def test_even_shards_keep_their_rows(spark):
+    texts = [(i, f"text {i:05}", i % 4) for i in range(400)]
+    placed = resharding.reshard(spark.createDataFrame(texts, "doc_id long, text string, old_shard int"), 4, 4)
+    assert placed.filter("old_shard = shard").count() == 400
+    assert placed.groupBy("shard", "slot").count().filter("count > 1 or slot >= 100").count() == 0
+
+
 def test_quality_finds_junk_without_labels(spark):
     rng = random.Random(4)
     prose = lambda n: " ".join(rng.choice(["river", "stone", "the", "lamp,", "market.", "old", "walks"]) for _ in range(n))
