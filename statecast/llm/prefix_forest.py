@@ -129,7 +129,10 @@ def nearest_neighbours(
 
 
 def fit_ascent(distinct: DataFrame, planes: Planes, n_rows: int, k: int, recall: float) -> tuple[int, int]:
-    """How many rows a query must meet, and the shortest prefix that any sampled query then used."""
+    """How many rows a query must meet, and the prefix length at which nine tenths of the sampled queries have met them.
+
+    The few that need a shorter one ascend further by themselves, so they don't add to the work of the others.
+    """
     asked = distinct.orderBy(F.desc("asks"), F.xxhash64("id", F.lit("ask"))).limit(SAMPLE_QUERIES)
     queries = matrix(asked.select("embedding").toArrow()["embedding"])
     wanted = planes.strings(queries)
@@ -170,7 +173,7 @@ def fit_ascent(distinct: DataFrame, planes: Planes, n_rows: int, k: int, recall:
         level = (met_from >= enough).sum(axis=1) - 1
         if (true["longest"].to_numpy() >= level[true["q"].to_numpy()]).mean() >= recall:
             break
-    return int(enough), int(max(0, min(level.min(), 16)))
+    return int(enough), int(np.quantile(level, 0.1, method="lower").clip(0, 16))
 
 
 def _subtrees(distinct: DataFrame, planes: Planes, top: int) -> DataFrame:

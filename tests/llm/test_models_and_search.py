@@ -46,6 +46,20 @@ def test_lone_queries_find_all_their_neighbours(spark):
     assert {len(ids) for ids in mine.values()} == {10}
 
 
+def test_an_outlier_does_not_add_to_the_work_of_others(spark):
+    values = np.random.default_rng(2).normal(size=(3000, 16)).astype(np.float32)
+    planes = prefix_forest.Planes.fit(values[1000:], 8, 7)
+    found = []
+    for outlier in (False, True):
+        if outlier:
+            # Far from all other rows.
+            values[0] = 1000 * values[0]
+        rows = [(i, v.tolist(), i < 50) for i, v in enumerate(values)]
+        table = spark.createDataFrame(rows, "id long, embedding array<float>, asks boolean")
+        found.append(prefix_forest.fit_ascent(table, planes, len(rows), 10, 0.9)[1])
+    assert found[0] == found[1]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     plain = ["river", "stone", "lamp", "market", "walks", "green", "paper", "seven"]
