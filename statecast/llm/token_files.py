@@ -196,6 +196,36 @@ def describe_tokens(segments: DataFrame) -> DataFrame:
     )
 
 
+def read_tokens(segments: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Single ids from the files: ``doc_id, place, id`` for each distinct ``doc_id, place`` of ``wanted``.
+
+    ``place`` counts from 0 within the document, whose end id is the last. Only the ids asked for are decoded, and
+    only segments that hold one are opened. Places past the end and unknown or null documents give no row;
+    documents that share an id all answer.
+    """
+    id_type = segments.schema["doc_id"].dataType.elementType.simpleString()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                codes = read_segment({name: batch.column(name)[i].as_py() for name in ("chunks", "more", "ranks")})
+                asked = batch.column("asked")[i].values
+                ids = codes.at(asked.field("at").to_numpy())
+                columns = [asked.field("doc_id"), asked.field("place"), pa.array(ids.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "place", "id"])
+
+    segment = ["part", "part_start"]
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.slice("doc_end", 1, F.size("doc_end") - 1))
+    docs = segments.withColumn("doc_start", starts).select(*segment, F.inline(F.arrays_zip("doc_id", "doc_start", "doc_end")))
+    places = wanted.select("doc_id", F.col("place").cast("long").alias("place")).distinct()
+    at = F.col("doc_start") + F.col("place")
+    asked = docs.join(places, "doc_id").filter((F.col("place") >= 0) & (at < F.col("doc_end")))
+    # No more places than the segment has ids.
+    asked = asked.groupBy(segment).agg(F.collect_list(F.struct("doc_id", "place", at.alias("at"))).alias("asked"))
+    found = segments.select(*segment, "chunks", "more", "ranks").join(asked, segment)
+    return found.mapInArrow(read, f"doc_id {id_type}, place long, id long")
+
+
 def token_file_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the ids of all ``documents`` and describe what the files hold."""
     return describe_tokens(write_tokens(spark.read.parquet(f"{source_dir}/documents.parquet")))
