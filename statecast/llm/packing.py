@@ -2,8 +2,9 @@
 
 A document of n tokens is cut into as many full sequences as it fills and, from the rest,
 one piece for each binary digit of its length, longest first. Every piece is a sequence of
-its own whose length is a power of two, so sequences of one length form a bucket from which
-batches are drawn without any padding.
+its own whose length is a power of two. Sequences of one length form a bucket: they stand together in
+each partition and have consecutive numbers there, so batches are drawn from one bucket without any
+padding, and a reader that asks for one length skips the rest of the file.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def pack_documents(
                 names=["doc_id", "start", "length", "doc_tokens", "ids"],
             )
 
-    pieces = docs.select("doc_id", "text").mapInArrow(cut, schema)
+    pieces = docs.select("doc_id", "text").mapInArrow(cut, schema).sortWithinPartitions("length")
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn(
         "offset", F.lit(0).cast("long")
     )
