@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statecast.llm.components import connected_components
-from statecast.llm.words import blocks, find_words, mix, whole_windows, window_hashes
+from statecast.llm.words import blocks, find_words, hash_groups, mix, whole_windows, window_hashes
 from statecast.storage import stage_table
 
 #: Orders by rarity that a pair's sets are compared under.
@@ -82,15 +82,18 @@ def _name_sets(size: int):
     return name
 
 
-def _own_shingles(source: DataFrame, read: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _own_shingles(
+    source: DataFrame, read: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], n_shingles: int
+) -> DataFrame:
     """How many shingles only one set has, by set (``name, own``).
 
-    ``read`` gives the shingles to compare in a batch of ``source``, and the name of each one's set.
+    ``read`` gives the shingles to compare in a batch of ``source``, and the name of each one's set. There are
+    about ``n_shingles`` in all.
 
     Hashes travel as arrays. A shingle that several sets of a batch share is sent for two of them: that
     suffices to show that it is shared, and keeps a very common one small.
     """
-    parts = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = hash_groups(source.sparkSession, n_shingles)
 
     def deal(target: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(target, kind="stable")
@@ -176,7 +179,7 @@ def link_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     named = stage_table(docs.mapInArrow(_name_sets(size), schema), "sets")
     room = F.floor(F.col("n_shingles") * (100 - percent) / 100)
     share = max(1, int(100 / (100 - percent) / 2.5))
-    own = _own_shingles(docs.select("text"), _of_texts(size, share))
+    own = _own_shingles(docs.select("text"), _of_texts(size, share), _n_shingles(named) // share)
     distinct = named.filter("n_shingles > 0").groupBy("name", "name2", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     open_sets = distinct.join(own, "name", "left").filter(F.coalesce("own", F.lit(0)) <= room)
     components = _components(docs, stage_table(open_sets.drop("own"), "open"), size, percent)
@@ -228,14 +231,18 @@ def _components(docs: DataFrame, open_sets: DataFrame, size: int, percent: int)
     sets = read.groupBy("name", "name2").agg(F.first("shingles").alias("shingles"))
     sets = stage_table(sets.withColumn("id", F.monotonically_increasing_id()), "shingles")
     names = sets.select("name", "name2", F.col("id").alias("node"))
-    links = _links(sets.select("id", "shingles"), percent)
+    links = _links(sets.select("id", "shingles"), percent, _n_shingles(open_sets))
     return names.join(connected_components(links), "node").drop("node")
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
+def _n_shingles(sets: DataFrame) -> int:
+    return sets.agg(F.sum("n_shingles")).first()[0] or 0
+
+
+def _links(sets: DataFrame, percent: int, n_shingles: int) -> DataFrame:
     """Links ``a, b`` between sets, enough of them to connect all that are similar."""
     room = F.floor(F.size("shingles") * (100 - percent) / 100)
-    own_counts = _own_shingles(sets, _of_sets).withColumnRenamed("name", "id")
+    own_counts = _own_shingles(sets, _of_sets, n_shingles).withColumnRenamed("name", "id")
     sets = sets.join(own_counts, "id", "left").filter(F.coalesce("own", F.lit(0)) <= room).drop("own")
 
     counted = sets.select("id", F.explode("shingles").alias("shingle"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statecast.llm.words import Words, blocks, find_words, whole_windows, window_hashes
+from statecast.llm.words import Words, blocks, find_words, hash_groups, whole_windows, window_hashes
 
 #: Words of the shortest runs compared.
 SHORTEST = 7
@@ -60,9 +60,13 @@ def _survivors(docs: np.ndarray, least: np.ndarray, repeated: pa.Array) -> np.nd
     return alive
 
 
-def _repeats(source: DataFrame, runs: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], earlier: bool) -> DataFrame:
-    """Hashes by document (``key, repeated``) that another document has too, or a smaller one if ``earlier``."""
-    parts = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _repeats(
+    source: DataFrame, runs: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], earlier: bool, parts: int
+) -> DataFrame:
+    """Hashes by document (``key, repeated``) that another document has too, or a smaller one if ``earlier``.
+
+    Hashes are compared in ``parts`` groups, each of which a task holds in memory.
+    """
 
     def pack(confirmed: bool, target: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
         part = (target.astype(np.uint64) % np.uint64(parts)).astype(np.int32)
@@ -147,9 +151,11 @@ def remove_repeats(docs: DataFrame, window: int, carry: tuple[str, ...] = ()) ->
 
         return runs
 
-    repeated = _repeats(texts, first_runs, earlier=len(lengths) == 1)
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = hash_groups(docs.sparkSession, n_bytes // 8)  # words are seldom shorter, and fewer runs than words are sent
+    repeated = _repeats(texts, first_runs, len(lengths) == 1, parts)
     for known, length in zip(lengths, lengths[1:], strict=False):
-        repeated = _repeats(texts.join(repeated, "key"), longer_runs(known, length), earlier=length == window)
+        repeated = _repeats(texts.join(repeated, "key"), longer_runs(known, length), length == window, parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in blocks(whole)):

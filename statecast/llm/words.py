@@ -14,10 +14,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Bytes of text hashed at a time; working memory is about 40 times this.
 BLOCK_BYTES = 2 << 20
 
+#: Hashes that are compared with each other at a time; working memory is about 60 bytes for each.
+GROUP_HASHES = 8 << 20
+
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -28,6 +32,11 @@ _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
+def hash_groups(spark: SparkSession, n_hashes: int) -> int:
+    """Into how many groups to cut hashes by value: one for each shuffle partition, more if they would be too large."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_hashes // GROUP_HASHES + 1)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all their bits (the splitmix64 finaliser)."""
     x = x.astype(np.uint64, copy=True)

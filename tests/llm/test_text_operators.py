@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from statecast.llm import bpe_codec, content_sort, jaccard_join, packing, quality, resharding, substring_dedup, token_files
+from statecast.llm import bpe_codec, content_sort, jaccard_join, packing, quality, resharding, substring_dedup, token_files, words
 
 WORDS = "the of and Über river <|endoftext|> stone, lamp 42 grün don't \U0001f600 it's market. old".split()
 
@@ -105,7 +105,10 @@ def test_bpe_equals_the_library(docs, rows, library):
 
 def test_sequences_hold_every_token_once(docs, rows, library):
     pieces = {}
-    for r in packing.pack_documents(docs, longest=64).collect():
+    packed = packing.pack_documents(docs, longest=64)
+    by_number = [r.length for r in packed.coalesce(1).orderBy("sequence_id").collect() if r.sequence_id < 1 << 33]
+    assert by_number == sorted(by_number)
+    for r in packed.collect():
         assert r.length <= 64 and r.length & (r.length - 1) == 0
         pieces.setdefault(r.doc_id, []).append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
     for i, text in rows:
@@ -120,6 +123,25 @@ def test_token_files(docs, rows, library):
         start += len(ids)
 
 
+def test_chosen_tokens_are_read_from_the_files(spark, docs, rows, library):
+    rng = random.Random(7)
+    ids = {i: [*_ids(library, text), 0] for i, text in rows}
+    wanted = {(i, rng.randrange(len(ids[i]))) for i in rng.choices(list(ids), k=60)}
+    asked = [*wanted, *list(wanted)[:5], (0, len(ids[0])), (0, -1), (12345, 0), (None, 0)]
+    found = token_files.read_tokens(token_files.write_tokens(docs), spark.createDataFrame(asked, "doc_id long, place int"))
+    assert sorted(map(tuple, found.collect())) == sorted((i, at, ids[i][at]) for i, at in wanted)
+
+
+def test_results_do_not_depend_on_the_number_of_hash_groups(docs, monkeypatch):
+    def results():
+        cut = substring_dedup.remove_repeats(docs, 13).select("doc_id", "kept").collect()
+        return sorted(jaccard_join.link_similar(docs, 5, 80).collect()), sorted(cut)
+
+    few = results()
+    monkeypatch.setattr(words, "GROUP_HASHES", 100)
+    assert results() == few
+
+
 def test_any_token_is_read_alone():
     ids = np.random.default_rng(1).integers(0, 1 << 20, 5000).astype(np.uint32) >> np.arange(5000, dtype=np.uint32) % 20
     codes = token_files.AddressableCodes.encode(ids)
