@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from statecast import storage
 from statecast.functions import states as S
-from statecast.operators import boosted, diagnostics, evaluation as ev, panel as panel_ops, value as value_ops
+from statecast.operators import boosted, cleaning, diagnostics, evaluation as ev, panel as panel_ops, value as value_ops
 from statecast.operators.next_state import fit_logistic_transitions, normalised
 from statecast.operators.returns import match_returns
 from statecast.plans import jobs
 from statecast.plans.forecasting import ForecastRun
 from statecast.plans.workspace import workspace
 from statecast.settings import FULL_FEATURES, K, STATES, TEST_ITEM_DESCRIPTION, PanelSettings
+from statecast.sources.workbook import LINE_COLUMNS
 
 
 def rolling_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,6 +127,13 @@ def net_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned purchases with the units brought back later; returned units without a purchase go to a table of their own."""
     ws = workspace(spark, source_dir)
     returns = ws.canonical_lines().filter("entity_id is not null and quantity < 0")
-    kept, lost = match_returns(ws.clean_lines().filter("quantity > 0"), returns)
+    # What can be told from a line alone is added after the match, so that it need not be shuffled.
+    purchases = ws.clean_lines().filter("quantity > 0").select(*LINE_COLUMNS)
+    kept, lost = match_returns(purchases, returns, lambda matched: storage.stage_table(matched, "matched-returns"))
     storage.overwrite_table(lost, ws.path("unmatched_returns"))
-    return kept.withColumn("net_value", (F.col("quantity") - F.col("returned")) * F.col("price"))
+    detailed = cleaning.with_line_details(kept)
+    return detailed.select(
+        *[c for c in detailed.columns if c != "returned"],
+        "returned",
+        ((F.col("quantity") - F.col("returned")) * F.col("price")).alias("net_value"),
+    )

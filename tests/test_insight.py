@@ -62,6 +62,15 @@ def test_returns_cancel_the_latest_purchases(spark):
     assert {r.invoice_id: r.unmatched for r in lost.collect()} == {f"i{i}": n for i, n in unmatched.items()}
 
 
+def test_lines_are_shuffled_once_to_match_returns(spark):
+    # Lines made up for the test.
+    line = ("i", "A", None, 1.0, np.datetime64("2024-01-01T00:00").astype(object), 2.0, 1, "UK")
+    table = spark.createDataFrame([line], LINE)
+    for found in returns.match_returns(table.filter("quantity > 0"), table.filter("quantity < 0")):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_net_purchases(spark, source):
     found = insight.net_purchases(spark, source)
     bought = jobs.clean_workbook_lines(spark, source).filter("quantity > 0")
