@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from statecast.plans import feed_jobs, jobs
 from statecast.plans.workspace import workspace
 from statecast.settings import PanelSettings
-from statecast.sources import panel_files
+from statecast.sources import panel_files, workbook
 
 
 def _copy(data_dir, scratch):
@@ -65,3 +65,15 @@ def test_dormancy_and_excluded_item_are_settings(spark, data_dir):
     item = tables.clean_lines().filter("description is not null").first().description
     left = tables.clean_lines(PanelSettings(excluded_item=item))
     assert left.filter(F.col("description") == item).count() == 0
+
+
+def test_repeats_are_dropped_after_lines_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(workbook, "LINES_PER_TASK", 10)
+    # Lines made up for the test: 400, each twice.
+    lines = spark.range(800).select(*[(F.col("id") % 400).cast("string").alias(c) for c in workbook.LINE_COLUMNS])
+    found = workbook.distinct_lines(lines)
+    assert found.count() == 400
+    assert found.rdd.getNumPartitions() == 80
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    before_shuffle = plan.split("Exchange")[-1]
+    assert "Aggregate" not in before_shuffle
