@@ -48,6 +48,7 @@ def transition_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
 def method_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the state-based value forecasts differ from direct regression by more than chance."""
     run = jobs.forecast_run(spark, source_dir)
+    run.fit_models(direct=True)
     pairs = boosted.direct_forecast(run.direct_model(), jobs.value_pairs(run), FULL_FEATURES, out="direct")
     return diagnostics.error_differences(pairs, jobs.value_forecasts(run), F.col("direct"))
 
