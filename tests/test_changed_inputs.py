@@ -6,7 +6,7 @@ import shutil
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from statecast.plans import feed_jobs, jobs
+from statecast.plans import feed_jobs, jobs, workspace as workspaces
 from statecast.plans.workspace import workspace
 from statecast.settings import PanelSettings
 from statecast.sources import panel_files, workbook
@@ -77,3 +77,22 @@ def test_repeats_are_dropped_after_lines_are_dealt_out(spark, monkeypatch):
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     before_shuffle = plan.split("Exchange")[-1]
     assert "Aggregate" not in before_shuffle
+
+
+def test_lines_of_an_invoice_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(workbook, "LINES_PER_TASK", 10)
+    # Lines made up for the test: 40 invoices of 10 lines.
+    lines = spark.range(400).select(
+        *[(F.col("id") % (40 if c in ("invoice_id", "event_ts") else 400)).cast("string").alias(c) for c in workbook.LINE_COLUMNS]
+    )
+    found = workbook.distinct_lines(lines)
+    placed = found.select("invoice_id", F.spark_partition_id().alias("part"))
+    parts = placed.groupBy("invoice_id").agg(F.count_distinct("part").alias("n"), F.count("*").alias("lines"))
+    assert {(r.n, r.lines) for r in parts.collect()} == {(1, 10)}
+
+
+def test_canonical_lines_are_stored_in_small_files(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(workspaces, "LINES_PER_FILE", 100)
+    lines = workspace(spark, _copy(data_dir, scratch)).write_canonical_lines()
+    per_file = lines.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert per_file <= 100

@@ -15,6 +15,12 @@ def test_the_last_two_versions_stay(spark, scratch):
     assert sorted(os.listdir(path)) == ["v00002", "v00003"]
 
 
+def test_files_hold_no_more_rows_than_asked_for(spark, scratch):
+    path = storage.write_table(spark.range(25).coalesce(1), os.path.join(scratch, "table"), file_rows=10)
+    files = [os.path.join(path, name) for name in os.listdir(path) if name.endswith(".parquet")]
+    assert sorted(spark.read.parquet(f).count() for f in files) == [5, 10, 10]
+
+
 def test_only_own_folders_are_removed(spark, scratch):
     foreign = os.path.join(scratch, "table", "v00000")
     spark.range(3).write.parquet(foreign)
