@@ -81,3 +81,9 @@ def test_line_breaks_in_text_survive_the_export(spark, data_dir, scratch):
     back = panel_files.read_panel_csv(spark, folder)
     assert back.exceptAll(panel).count() == 0 and panel.exceptAll(back).count() == 0
     assert panel_files.load_panel(spark, folder).count() == panel.count()
+
+
+def test_prepared_panel_is_parsed_once(spark, data_dir):
+    panel = runs.prepared_panel(spark, os.path.join(data_dir, "sf0.001"))
+    assert panel.count() > 0 and "is_train" in panel.columns
+    assert all(name.endswith(".parquet") for name in panel.inputFiles())
