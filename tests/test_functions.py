@@ -51,6 +51,17 @@ def test_split_counts(spark, n, train):
     assert panel_ops.temporal_split(df, 0.8).filter("is_train").count() == train
 
 
+def test_tasks_grow_with_the_dense_panel(spark, monkeypatch):
+    monkeypatch.setattr(panel_ops, "ROWS_PER_TASK", 1000)
+    months = [dt.date(2020 + m // 12, m % 12 + 1, 1) for m in range(50)]
+    measures = [F.lit(1.0).alias(m) if m != "invoices" else F.lit(1).cast("long").alias(m) for m in panel_ops.MEASURES]
+    snapshot = spark.range(800).select(F.col("id").alias("entity_id"), F.lit(months[0]).alias("period_start"), *measures, F.lit("UK").alias("country"))
+    dense = panel_ops.densify(panel_ops.spread_customers(snapshot, 800 * 50), months, "M")
+    tasks = dense.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.collect_set("entity_id").alias("ids")).collect()
+    assert sum(t.n for t in tasks) == 40_000 and max(t.n for t in tasks) < 3000
+    assert sum(len(t.ids) for t in tasks) == 800
+
+
 def test_argmax_ties_go_low(spark):
     df = spark.createDataFrame([(0.4, 0.4, 0.2), (0.2, 0.4, 0.4), (1 / 3, 1 / 3, 1 / 3)], "a double, b double, c double")
     got = [r[0] for r in df.select(S.argmax3(F.col("a"), F.col("b"), F.col("c"))).collect()]
