@@ -96,3 +96,23 @@ def test_canonical_lines_are_stored_in_small_files(spark, data_dir, scratch, mon
     lines = workspace(spark, _copy(data_dir, scratch)).write_canonical_lines()
     per_file = lines.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
     assert per_file <= 100
+
+
+def test_a_task_reads_a_bounded_number_of_lines(spark, scratch, monkeypatch):
+    monkeypatch.setattr(workbook, "LINES_PER_READ", 500)
+    # Lines made up for the test: 40 files of 100 lines in each sheet.
+    lines = spark.range(8000).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in workbook.SHEET_SCHEMA if f.name != "invoice_date"])
+    lines = lines.withColumn("invoice_date", F.lit("2020-01-01").cast("timestamp_ntz"))
+    for i, sheet in enumerate(workbook.SHEETS):
+        half = lines.filter(f"quantity % 2 = {i}").repartitionByRange(40, "quantity")
+        half.write.parquet(workbook.table_file(scratch, sheet))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        most = lambda: workbook.read_workbook(spark, scratch).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert most() > 1000
+        with workbook.bounded_reads(spark, scratch, 8000):
+            assert most() <= 600
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
