@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from statecast.functions import periods as P
 from statecast.functions import states as S
 from statecast.operators import horizon as horizon_ops, markov, value as value_ops
+from statecast.operators.boosted import spread_for_scoring
 from statecast.operators.evaluation import clipped_neg_log, forecast_scores
 from statecast.operators.next_state import NextStateModel
 from statecast.settings import K
@@ -161,7 +162,7 @@ def input_importance(
     key = ["entity_id", "period_start"]
     groups = rows.count() // EXCHANGE_ROWS + 1
     group = F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(groups))
-    dealt = rows.select(*key, label, *inputs).withColumn("_group", group)
+    dealt = spread_for_scoring(rows.select(*key, label, *inputs).withColumn("_group", group), "_group")
     for name in inputs:
         w = Window.partitionBy("_group").orderBy(F.xxhash64(*key, F.lit(name), F.lit(seed)), *key)
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
